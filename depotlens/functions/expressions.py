@@ -76,14 +76,17 @@ def title_case(c: Column | str) -> Column:
 
 
 def clean_text(c: Column | str) -> Column:
-    """Trim, title-case, and turn the spelled-out missing value ``Nan`` into null."""
-    cased = title_case(strip_space(null_token(c)))
+    """Trim, title-case, and turn the spelled-out missing value ``Nan`` into null.
+
+    The input is sheet text whose missing-value tokens are already null.
+    """
+    cased = title_case(strip_space(c))
     return F.when(cased == "Nan", F.lit(None).cast("string")).otherwise(cased)
 
 
 def parse_amount(c: Column | str) -> Column:
     """Exact decimal of a number text with thousands commas removed, else null."""
-    text = F.regexp_replace(null_token(c), ",", "")
+    text = F.regexp_replace(col_or(c), ",", "")
     return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(AMOUNT))
 
 
@@ -94,7 +97,7 @@ def parse_sheet_date(c: Column | str) -> Column:
     calendar date (``2025-02-30``, ``13/13/2024``) or is in another form gives
     null.
     """
-    text = strip_space(null_token(c))
+    text = strip_space(c)
     iso = F.regexp_extract(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( [0-9]{2}:[0-9]{2}:[0-9]{2})?$", 1)
     us = F.regexp_extract(text, r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})( [0-9]{2}:[0-9]{2}:[0-9]{2})?$", 1)
     return F.coalesce(
@@ -112,7 +115,7 @@ def parse_clock(c: Column | str) -> Column:
     Inner runs of white space count as one space; anything before or after
     the clock, a missing second or a 24-hour time gives null.
     """
-    text = F.regexp_replace(null_token(c), r"(?U)\s+", " ")
+    text = F.regexp_replace(col_or(c), r"(?U)\s+", " ")
     ok = text.rlike(_CLOCK)
     h = F.regexp_extract(text, _CLOCK, 1).try_cast("int")
     m = F.regexp_extract(text, _CLOCK, 2).try_cast("int")
@@ -160,6 +163,29 @@ def round1(c: Column | str) -> Column:
     return F.rint(as_double(c) * 10) / 10
 
 
+def pct_round1(a: Column | str, b: Column | str) -> Column:
+    """``100 * a / b`` rounded to one decimal, ties to even; 0 unless ``b`` is above 0.
+
+    For integer counts the value is ``rint(1000 * a / b) / 10`` with one
+    correctly rounded division, so an exact tie such as 6.25 always gives 6.2.
+    """
+    a, b = as_double(a), as_double(b)
+    return F.when(b > 0, F.rint(F.lit(1000.0) * a / b) / 10).otherwise(F.lit(0.0))
+
+
+def mean_minutes_round1(minutes: Column | str) -> Column:
+    """Mean of whole-second durations given in minutes, to one decimal, ties to even.
+
+    Each value is turned back into its whole seconds and summed exactly, so
+    the mean's tenths come from one correctly rounded division
+    ``rint(seconds / (6 * n)) / 10`` and do not depend on summation order.
+    Null when there are no values.
+    """
+    seconds = F.rint(col_or(minutes) * 60).cast("long")
+    n = F.count(seconds)
+    return F.when(n > 0, F.rint(F.sum(seconds).cast("double") / (n * 6)) / 10)
+
+
 def count_if(cond: Column) -> Column:
     """Number of rows where ``cond`` is true (null counts as false)."""
     return F.count(F.when(cond, F.lit(1)))

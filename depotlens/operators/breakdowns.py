@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlens.functions.expressions import month_label, pct, ratio, round1, share, sum0
+from depotlens.functions.expressions import month_label, pct, pct_round1, ratio, share, sum0
 
 # Sheet weekday abbreviations and their full English names, Sunday first.
 WEEKDAY_NAMES = {
@@ -203,7 +203,7 @@ def monthly_reorder_rate(o: DataFrame) -> DataFrame:
         "year",
         "month",
         F.date_format(F.make_date("year", "month", F.lit(1)), "MMMM").alias("month_name"),
-        round1(pct("reorders", "customers")).alias("reorder_rate"),
+        pct_round1("reorders", "customers").alias("reorder_rate"),
     ).orderBy("year", "month")
 
 

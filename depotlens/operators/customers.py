@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlens.functions.expressions import count_if, month_label, pct, ratio, round1, sum0
+from depotlens.functions.expressions import count_if, month_label, pct, pct_round1, ratio, sum0
 from depotlens.functions.periods import DEFAULT_AS_OF, to_date
 
 ACTIVE, AT_RISK, CHURNED = "Active", "At Risk", "Churned"
@@ -61,7 +61,7 @@ def customer_groups(o: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataF
         sum0("revenue").alias("revenue"),
         sum0("gmv").alias("gmv"),
         sum0("profit").alias("profit"),
-        F.avg("gmv").alias("avg_order_value"),
+        F.avg(F.col("gmv").cast("double")).alias("avg_order_value"),
         sum0("quantity").alias("volume"),
         F.mode("area", deterministic=True).alias("primary_area"),
     )
@@ -247,7 +247,7 @@ def churn_band(rate: Column) -> Column:
 
 
 def _rate(n: str) -> Column:
-    return round1(F.lit(100.0) * F.col(n) / F.col("customers"))
+    return pct_round1(n, "customers")
 
 
 def area_churn_rate(o: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.functions.expressions import count_if, pct, round1, sum0
+from depotlens.functions.expressions import count_if, mean_minutes_round1, pct, sum0
 from depotlens.operators.breakdowns import count_orders_by
 
 ON_TIME_LIMIT_MINS = 10
@@ -53,12 +53,13 @@ def delivery_time_by_area(o: DataFrame) -> DataFrame:
     g = (
         o.where(F.col("area").isNotNull())
         .groupBy("area")
-        .agg(F.avg("delivery_mins").alias("mean"))
+        .agg(
+            F.avg("delivery_mins").alias("mean"),
+            mean_minutes_round1("delivery_mins").alias("avg_delivery_mins"),
+        )
         .where(F.col("mean").isNotNull())
     )
-    return g.orderBy(F.desc("mean"), "area").select(
-        "area", round1("mean").alias("avg_delivery_mins")
-    )
+    return g.orderBy(F.desc("mean"), "area").select("area", "avg_delivery_mins")
 
 
 def rider_delivery_time(o: DataFrame, limit_mins: float = ON_TIME_LIMIT_MINS) -> DataFrame:
@@ -66,7 +67,7 @@ def rider_delivery_time(o: DataFrame, limit_mins: float = ON_TIME_LIMIT_MINS) ->
     g = (
         o.where(F.col("rider").isNotNull())
         .groupBy("rider")
-        .agg(round1(F.avg("delivery_mins")).alias("avg_delivery_mins"))
+        .agg(mean_minutes_round1("delivery_mins").alias("avg_delivery_mins"))
         .where(F.col("avg_delivery_mins").isNotNull())
     )
     return g.select(
@@ -156,7 +157,7 @@ def rider_scorecard(o: DataFrame, limit_mins: float = ON_TIME_LIMIT_MINS) -> Dat
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count("order_id").alias("orders"),
-            round1(F.avg("delivery_mins")).alias("avg_delivery_mins"),
+            mean_minutes_round1("delivery_mins").alias("avg_delivery_mins"),
             count_if(F.col("on_time")).alias("on_time_rows"),
         )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.functions.expressions import count_if, pct, round1, sum0
+from depotlens.functions.expressions import count_if, pct, pct_round1, sum0
 
 # Relative standard deviation of the HyperLogLog++ estimates.  At 1% the
 # 5% tolerance of the reports is five standard errors away.
@@ -78,7 +78,7 @@ def monthly_business_review(o: DataFrame) -> DataFrame:
         "revenue",
         "profit",
         "customers",
-        round1(pct("reorders", "customers")).alias("reorder_rate"),
+        pct_round1("reorders", "customers").alias("reorder_rate"),
         pct("on_time", "orders").alias("on_time_rate"),
         pct("free", "orders").alias("free_pct"),
     ).orderBy("year", "month")

@@ -30,9 +30,23 @@ def _null_tokens(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select("sheet_row", *[null_token(c).alias(c) for c in columns])
 
 
+def spread(df: DataFrame, key: str = "sheet_row") -> DataFrame:
+    """Hash-spread a scan that yields fewer splits than the session has cores.
+
+    A sheet exported as one file with a single Parquet row group cannot be
+    split, so all cleaning would run in one task.  A large table already has
+    at least one split per core and is returned unchanged, without a shuffle.
+    Hashing on the unique ``key`` keeps the spread deterministic on retries.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def read_order_entries(spark: SparkSession, path: str) -> DataFrame:
     """The orders sheet as a Parquet table of texts, null tokens made null."""
-    raw = spark.read.schema(ORDER_ENTRIES_SCHEMA).parquet(path)
+    raw = spread(spark.read.schema(ORDER_ENTRIES_SCHEMA).parquet(path))
     return _null_tokens(raw, ORDER_TEXT_COLUMNS)
 
 
