@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.functions.expressions import count_if, pct, pct_round1, sum0
 
-# Relative standard deviation of the HyperLogLog++ estimates.  At 1% the
-# 5% tolerance of the reports is five standard errors away.
-APPROX_RSD = 0.01
+# Log2 of the HyperLogLog sketch size: 2^14 registers give a relative
+# standard error of about 0.8%, so the reports' 5% tolerance is six
+# standard errors away.  Small counts are exact (the sketch keeps a list).
+SKETCH_LG_K = 14
 
 
-def approx_network_size(o: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog estimates of distinct customers, riders, areas and stations.
+def distinct_estimate(c: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """HyperLogLog estimate of the distinct non-null values of ``c``.
 
-    Each estimate is a fixed-size sketch merged across tasks, so the cost does
-    not grow with the number of distinct values.
+    The sketch is one binary buffer per group, merged across tasks, so the
+    cost does not grow with the number of distinct values and partial
+    sketches can also be stored and unioned later.
     """
+    return F.coalesce(
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).cast("double"), F.lit(0.0)
+    )
+
+
+def approx_network_size(o: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated numbers of distinct customers, riders, areas and stations."""
     return o.agg(
         *[
-            F.approx_count_distinct(c, rsd).cast("double").alias(n)
+            distinct_estimate(c, lg_k).alias(n)
             for c, n in [
                 ("customer", "customers"),
                 ("rider", "riders"),
@@ -31,12 +40,12 @@ def approx_network_size(o: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     )
 
 
-def approx_customers_by_month(o: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_customers_by_month(o: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct ordering customers per calendar month, with exact row counts."""
     return (
         o.groupBy("year", "month")
         .agg(
-            F.approx_count_distinct("customer", rsd).cast("double").alias("customers"),
+            distinct_estimate("customer", lg_k).alias("customers"),
             F.count(F.lit(1)).alias("orders"),
         )
         .orderBy("year", "month")
