@@ -41,8 +41,18 @@ NULL_TOKENS = [
     "null",
 ]
 
-# Leading or trailing Unicode white space (tabs and no-break spaces included).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode white-space characters (as Java's (?U)\s): tab to carriage
+# return, space, next line, no-break space, ogham space mark, en quad to hair
+# space, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITE_SPACE = "".join(
+    chr(c)
+    for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+              0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+# Inserted before every letter that follows a non-letter, so that Spark's
+# initcap, which restarts after a space, restarts at every run of letters.
+_RUN_MARK = "\u0001 "
 # Maximal runs of letters, and the runs in between.
 _LETTER_RUNS = r"\p{L}+|\P{L}+"
 # A plain decimal number: optional sign, digits, optional fraction and exponent.
@@ -61,18 +71,28 @@ def null_token(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space of any Unicode kind."""
-    return F.regexp_replace(col_or(c), _EDGE_SPACE, "")
+    return F.btrim(col_or(c), F.lit(WHITE_SPACE))
+
+
+def title_case_by_runs(c: Column | str) -> Column:
+    """Title-case each run of letters separately: split, ``initcap`` each run, join."""
+    runs = F.regexp_extract_all(col_or(c), F.lit(_LETTER_RUNS), 0)
+    return F.array_join(F.transform(runs, F.initcap), "")
 
 
 def title_case(c: Column | str) -> Column:
     """Upper-case the first letter of every run of letters and lower-case the rest.
 
-    Spark's ``initcap`` only restarts after a space; splitting the text into
-    letter and non-letter runs first makes ``petrol (pms)`` become
-    ``Petrol (Pms)`` and ``ab12cd`` become ``Ab12Cd``.
+    Spark's ``initcap`` only restarts after a space.  A marker ending in a
+    space is put before every letter that follows a non-letter, ``initcap``
+    runs once, and the markers are removed, so ``petrol (pms)`` becomes
+    ``Petrol (Pms)`` and ``ab12cd`` becomes ``Ab12Cd``.  Text that already
+    holds the marker's control character takes the split-and-join path.
     """
-    runs = F.regexp_extract_all(col_or(c), F.lit(_LETTER_RUNS), 0)
-    return F.array_join(F.transform(runs, F.initcap), "")
+    c = col_or(c)
+    marked = F.regexp_replace(c, r"(?<=\P{L})(?=\p{L})", _RUN_MARK)
+    fast = F.replace(F.initcap(marked), F.lit(_RUN_MARK), F.lit(""))
+    return F.when(F.contains(c, F.lit(_RUN_MARK[0])), title_case_by_runs(c)).otherwise(fast)
 
 
 def clean_text(c: Column | str) -> Column:

@@ -14,10 +14,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.functions.expressions import change, pct, ratio, sum0
+from depotlens.functions.expressions import change, pct, share, sum0
 from depotlens.functions.periods import DEFAULT_AS_OF, periods, to_date
 from depotlens.operators import customers as cust
-from depotlens.operators import operations as ops
 from depotlens.operators import sales
 from depotlens.operators.breakdowns import leader_by
 from depotlens.operators.sales import since
@@ -104,6 +103,96 @@ def best_day(o: DataFrame) -> DataFrame:
     return leader_by(o, "day_label").select("day_label", "revenue")
 
 
+# Shared scalars ------------------------------------------------------------
+
+
+def order_scalars(o: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """One row of every order-level figure the cards and findings use.
+
+    One pass over the orders with partial aggregation; the totals cover all
+    selected rows, the period sums have no upper date bound.
+    """
+    p = periods(as_of)
+
+    def within(name: str, c: str) -> Column:
+        return F.when(p[name].contains("order_date"), F.col(c))
+
+    t = o.agg(
+        sum0("gmv").alias("gmv"),
+        sum0("revenue").alias("revenue"),
+        sum0("profit").alias("profit"),
+        F.count(F.lit(1)).alias("orders"),
+        sum0("delivery_fee").alias("delivery_fee"),
+        sum0("delivery_cost").alias("delivery_cost"),
+        F.count(F.when(F.col("on_time"), F.lit(1))).alias("on_time_orders"),
+        F.avg("total_mins").alias("avg_total_mins"),
+        F.count(F.when(F.col("delivery_type") == "Free", F.lit(1))).alias("free"),
+        sum0(within("mtd", "gmv")).alias("mtd_gmv"),
+        sum0(within("ytd", "gmv")).alias("ytd_gmv"),
+        sum0(within("last_month", "gmv")).alias("last_month_gmv"),
+    )
+    c = F.col
+    return t.select(
+        "*",
+        pct("profit", "revenue").alias("profit_margin"),
+        pct("revenue", "gmv").alias("revenue_margin"),
+        (c("gmv").cast("double") / F.greatest(c("orders"), F.lit(1))).alias("avg_order_value"),
+        pct("on_time_orders", "orders").alias("on_time_rate"),
+        F.when(c("orders") > 0, F.lit(100.0) * c("free") / c("orders")).alias("free_pct"),
+        (c("delivery_fee") - c("delivery_cost")).alias("delivery_profit"),
+        change("mtd_gmv", "last_month_gmv").alias("growth_pct"),
+    )
+
+
+def customer_scalars(
+    o: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, rate: float = cust.WINBACK_RATE
+) -> DataFrame:
+    """One row of every customer-level figure: statuses, repeat share, top customer.
+
+    Computed from the per-customer groups, the null customer included so
+    that the top customer's share is of all revenue.
+    """
+    named = F.col("customer").isNotNull()
+    rank = F.when(named, F.struct(F.negative("revenue"), F.col("customer")))
+    t = cust.customer_groups(o, as_of).agg(
+        F.count(F.when(named, F.lit(1))).alias("customers"),
+        F.count(F.when(named & (F.col("status") == cust.ACTIVE), F.lit(1))).alias("active"),
+        F.count(F.when(named & (F.col("status") == cust.AT_RISK), F.lit(1))).alias("at_risk"),
+        F.count(F.when(named & (F.col("status") == cust.CHURNED), F.lit(1))).alias("churned"),
+        F.count(F.when(named & (F.col("orders") > 1), F.lit(1))).alias("repeat_customers"),
+        F.min_by(F.struct("customer", "revenue"), rank).alias("top"),
+        F.sum("revenue").alias("total_revenue"),
+    )
+    c = F.col
+    return t.select(
+        "customers",
+        "active",
+        "at_risk",
+        "churned",
+        pct("active", "customers").alias("retention_rate"),
+        F.when(c("customers") > 0, F.lit(100.0) * c("at_risk") / c("customers")).alias("at_risk_rate"),
+        pct("churned", "customers").alias("churn_rate"),
+        pct("repeat_customers", "customers").alias("repeat_rate"),
+        c("top.customer").alias("top_customer"),
+        c("top.revenue").alias("top_revenue"),
+        share(c("top.revenue"), "total_revenue").alias("top_share_pct"),
+        (c("top.revenue").cast("double") * c("churned") * F.lit(rate)).alias("winback_estimate"),
+    )
+
+
+def gmv_targets(o: DataFrame, t: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """MTD and YTD GMV from ``order_scalars`` against the daily GMV targets."""
+    s = order_scalars(o, as_of)
+    rows = F.array(
+        F.struct(F.lit("mtd").alias("period"), F.col("mtd_gmv").alias("gmv")),
+        F.struct(F.lit("ytd").alias("period"), F.col("ytd_gmv").alias("gmv")),
+    )
+    long = s.select(F.inline(rows))
+    # period_targets has exactly three rows, so broadcasting it is bounded.
+    j = long.join(F.broadcast(sales.period_targets(t, as_of)), "period", "left")
+    return j.select("period", "gmv", "target_gmv", change("gmv", "target_gmv").alias("change_pct"))
+
+
 # KPI cards ---------------------------------------------------------------
 
 
@@ -127,36 +216,33 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _ytd_gmv(o: DataFrame, t: DataFrame, as_of) -> DataFrame:
-    return sales.gmv_vs_target(o, t, as_of).where(F.col("period") == "ytd")
-
-
 def kpi_snapshot(o: DataFrame, t: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """The twelve headline KPIs as rows, each with a secondary figure and a signal."""
-    ytd = _ytd_gmv(o, t, as_of)
-    totals = executive_totals(o)
-    health = cust.customer_health(o, as_of)
-    repeat = sales.repeat_rate(o)
-    delivery = ops.delivery_performance(o)
-    subsidy = ops.delivery_subsidy(o)
+    """The twelve headline KPIs as rows, each with a secondary figure and a signal.
+
+    All cards read three one-row results (order figures, customer figures
+    and the YTD GMV target), so the orders are aggregated twice in all.
+    """
+    ytd = gmv_targets(o, t, as_of).where(F.col("period") == "ytd")
+    orders = order_scalars(o, as_of)
+    people = customer_scalars(o, as_of)
     c = F.col
     cards = [
         _card(ytd, 1, "ytd_gmv", c("gmv"), c("change_pct"),
               F.when(c("change_pct") >= 0, F.lit(NEUTRAL)).otherwise(F.lit(RED))),
-        _card(totals, 2, "total_revenue", c("revenue"), c("revenue_margin"), F.lit(NEUTRAL)),
-        _card(totals, 3, "profit_margin", c("profit_margin"), c("profit"),
+        _card(orders, 2, "total_revenue", c("revenue"), c("revenue_margin"), F.lit(NEUTRAL)),
+        _card(orders, 3, "profit_margin", c("profit_margin"), c("profit"),
               F.when(c("profit_margin") >= 15, F.lit(GREEN)).otherwise(F.lit(AMBER))),
-        _card(health, 4, "active", c("active"), c("retention_rate"), F.lit(GREEN)),
-        _card(health, 5, "at_risk", c("at_risk"), c("at_risk_rate"), F.lit(AMBER)),
-        _card(health, 6, "churned", c("churned"), c("churn_rate"), F.lit(RED)),
-        _card(totals, 7, "orders", c("orders"), c("avg_order_value"), F.lit(NEUTRAL)),
-        _card(repeat, 8, "repeat_rate", c("repeat_rate"), None, F.lit(NEUTRAL)),
-        _card(delivery, 9, "on_time_rate", c("on_time_rate"), None,
+        _card(people, 4, "active", c("active"), c("retention_rate"), F.lit(GREEN)),
+        _card(people, 5, "at_risk", c("at_risk"), c("at_risk_rate"), F.lit(AMBER)),
+        _card(people, 6, "churned", c("churned"), c("churn_rate"), F.lit(RED)),
+        _card(orders, 7, "orders", c("orders"), c("avg_order_value"), F.lit(NEUTRAL)),
+        _card(people, 8, "repeat_rate", c("repeat_rate"), None, F.lit(NEUTRAL)),
+        _card(orders, 9, "on_time_rate", c("on_time_rate"), None,
               F.when(c("on_time_rate") >= 70, F.lit(GREEN)).otherwise(F.lit(RED))),
-        _card(delivery, 10, "avg_total_mins", c("avg_total_mins"), None, F.lit(NEUTRAL)),
-        _card(subsidy, 11, "free_pct", c("free_pct"), None,
+        _card(orders, 10, "avg_total_mins", c("avg_total_mins"), None, F.lit(NEUTRAL)),
+        _card(orders, 11, "free_pct", c("free_pct"), None,
               F.when(c("free_pct") > 50, F.lit(AMBER)).otherwise(F.lit(NEUTRAL))),
-        _card(subsidy, 12, "delivery_profit", c("delivery_profit"), None,
+        _card(orders, 12, "delivery_profit", c("delivery_profit"), None,
               F.when(c("delivery_profit") >= 0, F.lit(GREEN)).otherwise(F.lit(RED))),
     ]
     return _stack(cards).orderBy("position")
@@ -188,24 +274,25 @@ def _sign(c: Column) -> Column:
     return F.when(c >= 0, F.lit(GREEN)).otherwise(F.lit(RED))
 
 
+def _or_na(c: Column) -> Column:
+    return F.coalesce(_fmt(c), F.lit("n/a"))
+
+
 def executive_briefing(o: DataFrame, t: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Up to ten rule-based findings, each with a topic, a signal and a message.
 
     The churn alert appears only when some customer has churned; the leader
-    findings appear only when a leader exists.
+    findings only when a leader exists.  The findings read the same shared
+    one-row results as the KPI cards, plus the product and area leaders.
     """
     c = F.col
-    targets = sales.gmv_vs_target(o, t, as_of)
+    targets = gmv_targets(o, t, as_of)
     mtd = targets.where(c("period") == "mtd")
     ytd = targets.where(c("period") == "ytd")
-    growth = gmv_mom_growth(o, as_of)
-    health = cust.customer_health(o, as_of)
-    winback = cust.winback_estimate(o, as_of)
-    leader_c = top_customer(o)
+    orders = order_scalars(o, as_of)
+    people = customer_scalars(o, as_of)
     leader_p = top_product(o)
     leader_a = top_area(o)
-    delivery = ops.delivery_performance(o)
-    subsidy = ops.delivery_subsidy(o)
 
     def vs_target(label: str) -> Column:
         return F.concat(
@@ -217,15 +304,15 @@ def executive_briefing(o: DataFrame, t: DataFrame, as_of: dt.date | str = DEFAUL
         _finding(mtd, 1, "financial", "mtd", _sign(c("change_pct")), vs_target("Month-to-date")),
         _finding(ytd, 2, "financial", "ytd", _sign(c("change_pct")), vs_target("Year-to-date")),
         _finding(
-            growth, 3, "financial", "growth", _sign(c("change_pct")),
+            orders, 3, "financial", "growth", _sign(c("growth_pct")),
             F.concat(
                 F.lit("Month-to-date GMV of "), _money(c("mtd_gmv")), F.lit(" is "),
-                _fmt(c("change_pct")), F.lit("% against last month's "),
+                _fmt(c("growth_pct")), F.lit("% against last month's "),
                 _money(c("last_month_gmv")), F.lit("."),
             ),
         ),
         _finding(
-            health, 4, "customers", "retention",
+            people, 4, "customers", "retention",
             F.when(c("retention_rate") >= 50, F.lit(GREEN))
             .when(c("retention_rate") >= 30, F.lit(AMBER))
             .otherwise(F.lit(RED)),
@@ -236,18 +323,19 @@ def executive_briefing(o: DataFrame, t: DataFrame, as_of: dt.date | str = DEFAUL
             ),
         ),
         _finding(
-            winback, 5, "customers", "churn_alert", F.lit(RED),
+            people.where(c("churned") > 0), 5, "customers", "churn_alert", F.lit(RED),
             F.concat(
                 c("churned").cast("string"),
                 F.lit(" customers have churned; winning back 30% could recover about "),
-                _money(c("estimate")), F.lit("."),
+                _money(c("winback_estimate")), F.lit("."),
             ),
         ),
         _finding(
-            leader_c, 6, "products_areas", "top_customer", F.lit(NEUTRAL),
+            people.where(c("top_customer").isNotNull()), 6, "products_areas", "top_customer",
+            F.lit(NEUTRAL),
             F.concat(
-                F.lit("Top customer "), c("customer"), F.lit(" brought "), _money(c("revenue")),
-                F.lit(" of net revenue ("), F.coalesce(_fmt(c("share_pct")), F.lit("n/a")),
+                F.lit("Top customer "), c("top_customer"), F.lit(" brought "),
+                _money(c("top_revenue")), F.lit(" of net revenue ("), _or_na(c("top_share_pct")),
                 F.lit("% of all)."),
             ),
         ),
@@ -255,34 +343,31 @@ def executive_briefing(o: DataFrame, t: DataFrame, as_of: dt.date | str = DEFAUL
             leader_p, 7, "products_areas", "product_mix", F.lit(NEUTRAL),
             F.concat(
                 c("order_type"), F.lit(" leads products with "), _money(c("revenue")),
-                F.lit(" of net revenue ("), F.coalesce(_fmt(c("share_pct")), F.lit("n/a")),
-                F.lit("%)."),
+                F.lit(" of net revenue ("), _or_na(c("share_pct")), F.lit("%)."),
             ),
         ),
         _finding(
             leader_a, 8, "products_areas", "top_area", F.lit(NEUTRAL),
             F.concat(
                 c("area"), F.lit(" is the top area with "), _money(c("revenue")),
-                F.lit(" of net revenue ("), F.coalesce(_fmt(c("share_pct")), F.lit("n/a")),
-                F.lit("%)."),
+                F.lit(" of net revenue ("), _or_na(c("share_pct")), F.lit("%)."),
             ),
         ),
         _finding(
-            delivery, 9, "operations", "delivery",
+            orders, 9, "operations", "delivery",
             F.when(c("on_time_rate") >= 70, F.lit(GREEN))
             .when(c("on_time_rate") >= 50, F.lit(AMBER))
             .otherwise(F.lit(RED)),
             F.concat(
                 _fmt(c("on_time_rate")), F.lit("% of deliveries are on time; the mean journey is "),
-                F.coalesce(_fmt(c("avg_total_mins")), F.lit("n/a")), F.lit(" minutes."),
+                _or_na(c("avg_total_mins")), F.lit(" minutes."),
             ),
         ),
         _finding(
-            subsidy, 10, "operations", "subsidy",
+            orders, 10, "operations", "subsidy",
             F.when(c("free_pct") > 50, F.lit(AMBER)).otherwise(F.lit(GREEN)),
             F.concat(
-                F.coalesce(_fmt(c("free_pct")), F.lit("n/a")),
-                F.lit("% of deliveries are free; deliveries net "),
+                _or_na(c("free_pct")), F.lit("% of deliveries are free; deliveries net "),
                 _money(c("delivery_profit")), F.lit(" after rider pay."),
             ),
         ),

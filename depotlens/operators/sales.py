@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlens.functions.expressions import change, count_if, month_label, pct, ratio, sum0
+from depotlens.functions.expressions import change, count_if, month_label, pct, sum0
 from depotlens.functions.periods import (
     DEFAULT_AS_OF,
     KPI_PERIODS,

@@ -10,9 +10,7 @@ DataFrame, for example a stored cleaned table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from depotlens.functions.expressions import clean_text
 from depotlens.operators import breakdowns, customers, filters, insights, labels
 from depotlens.operators import operations, reviews, sales
 from depotlens.operators.cleaning import (

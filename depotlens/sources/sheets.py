@@ -31,16 +31,18 @@ def _null_tokens(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def spread(df: DataFrame, key: str = "sheet_row") -> DataFrame:
-    """Hash-spread a scan that yields fewer splits than the session has cores.
+    """Spread a scan that yields fewer splits than the session has cores.
 
     A sheet exported as one file with a single Parquet row group cannot be
     split, so all cleaning would run in one task.  A large table already has
     at least one split per core and is returned unchanged, without a shuffle.
-    Hashing on the unique ``key`` keeps the spread deterministic on retries.
+    The spread is by ranges of the unique ``key``: sheet rows are in entry
+    order, so each task holds a run of consecutive dates and writes few
+    month partitions, and the ranges are the same on a retry.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
+        return df.repartitionByRange(cores, key)
     return df
 
 

@@ -135,3 +135,9 @@ def test_clean_orders_drops_undated_and_unpaid_rows(spark):
         (6, Decimal("500"), None),
         (7, Decimal("500"), None),
     ]
+
+
+def test_title_case_text_holding_the_marker_character(spark):
+    # Made-up text holding a control character, which takes the split-and-join path.
+    values = ["ab\u0001 cd", "\u0001x-y"]
+    assert _one_column(spark, values, clean_text) == ["Ab\u0001 Cd", "\u0001X-Y"]
