@@ -106,42 +106,49 @@ def clean_text(c: Column | str) -> Column:
 
 def parse_amount(c: Column | str) -> Column:
     """Exact decimal of a number text with thousands commas removed, else null."""
-    text = F.regexp_replace(col_or(c), ",", "")
+    text = F.replace(col_or(c), F.lit(","), F.lit(""))
     return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(AMOUNT))
 
 
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+
+
 def parse_sheet_date(c: Column | str) -> Column:
     """Date written ``yyyy-MM-dd`` or ``M/d/yyyy``, an optional ``HH:mm:ss`` ignored.
 
     Surrounding white space is removed first.  A text that is not a real
     calendar date (``2025-02-30``, ``13/13/2024``) or is in another form gives
-    null.
+    null.  One pattern test picks the form; the date part is then cut out
+    with plain string functions and checked by the strict date parser.
     """
     text = strip_space(c)
-    iso = F.regexp_extract(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( [0-9]{2}:[0-9]{2}:[0-9]{2})?$", 1)
-    us = F.regexp_extract(text, r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})( [0-9]{2}:[0-9]{2}:[0-9]{2})?$", 1)
-    return F.coalesce(
-        F.try_to_date(F.nullif(iso, F.lit("")), "yyyy-MM-dd"),
-        F.try_to_date(F.nullif(us, F.lit("")), "M/d/yyyy"),
+    return (
+        F.when(text.rlike(_ISO_DATE), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+        .when(text.rlike(_US_DATE), F.try_to_date(F.substring_index(text, " ", 1), "M/d/yyyy"))
     )
 
 
-_CLOCK = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}) ([AaPp][Mm])$"
+# A 12-hour clock: h:m:s, white space, then AM or PM in any case.  Inner runs
+# of white space count as one space, so any run is allowed before AM/PM.
+_CLOCK = r"(?U)^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\s+[AaPp][Mm]$"
 
 
 def parse_clock(c: Column | str) -> Column:
     """Seconds since midnight of a 12-hour ``h:m:s AM`` clock text, else null.
 
-    Inner runs of white space count as one space; anything before or after
-    the clock, a missing second or a 24-hour time gives null.
+    Runs of inner white space count as one space; anything before or after
+    the clock, a missing second or a 24-hour time gives null.  One pattern
+    test validates the form, and the fields are cut out at the colons.
     """
-    text = F.regexp_replace(col_or(c), r"(?U)\s+", " ")
-    ok = text.rlike(_CLOCK)
-    h = F.regexp_extract(text, _CLOCK, 1).try_cast("int")
-    m = F.regexp_extract(text, _CLOCK, 2).try_cast("int")
-    s = F.regexp_extract(text, _CLOCK, 3).try_cast("int")
-    pm = F.upper(F.regexp_extract(text, _CLOCK, 4)) == "PM"
-    valid = ok & h.between(1, 12) & m.between(0, 59) & s.between(0, 59)
+    text = col_or(c)
+    h = F.substring_index(text, ":", 1).try_cast("int")
+    m = F.substring_index(F.substring_index(text, ":", 2), ":", -1).try_cast("int")
+    tail = F.substring_index(text, ":", -1)
+    two_digits = F.substring(tail, 2, 1).between("0", "9")
+    s = F.when(two_digits, F.substring(tail, 1, 2)).otherwise(F.substring(tail, 1, 1)).try_cast("int")
+    pm = F.upper(F.substring(text, -2, 2)) == "PM"
+    valid = text.rlike(_CLOCK) & h.between(1, 12) & m.between(0, 59) & s.between(0, 59)
     seconds = (h % 12 + F.when(pm, 12).otherwise(0)) * 3600 + m * 60 + s
     return F.when(valid, seconds.cast("int"))
 
