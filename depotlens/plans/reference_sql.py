@@ -721,6 +721,98 @@ JOIN (SELECT year, month, CAST(count(customer) AS BIGINT) AS customers,
       GROUP BY year, month) r USING (year, month)
 """)
 
+# The four KPI cards on every as-of day of 2025, by brute force: each day
+# against every order dated on or before it.
+DAILY_KPI_BACKFILL_SQL = _with(f"""
+, days AS (
+  SELECT CAST(d AS DATE) AS as_of FROM generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY) g(d)
+), cards AS (
+  SELECT as_of, period,
+    CASE period WHEN 'yesterday' THEN as_of - 1
+                WHEN 'wtd' THEN CAST(date_trunc('week', as_of) AS DATE)
+                WHEN 'mtd' THEN CAST(date_trunc('month', as_of) AS DATE)
+                ELSE CAST(date_trunc('year', as_of) AS DATE) END AS first,
+    CASE period WHEN 'yesterday' THEN as_of - 1 ELSE as_of END AS last
+  FROM days, (VALUES ('yesterday'), ('wtd'), ('mtd'), ('ytd')) p(period)
+)
+SELECT c.as_of, c.period, {_sum('o.gmv')} AS gmv, {_sum('o.revenue')} AS revenue,
+  CAST(count(o.sheet_row) AS BIGINT) AS orders, {_sum('o.profit')} AS profit,
+  CAST({_sum('o.cogs')} + {_sum('o.delivery_cost')} AS DECIMAL(28,4)) AS break_even
+FROM cards c LEFT JOIN o ON o.order_date BETWEEN c.first AND c.last
+GROUP BY c.as_of, c.period
+""")
+
+DAILY_SALES_SQL = _with(f"""
+SELECT order_date, CAST(count(*) AS BIGINT) AS orders, {_sum('gmv')} AS gmv, {_sum('revenue')} AS revenue,
+  {_sum('profit')} AS profit
+FROM o GROUP BY order_date
+""")
+
+_MONEY = (
+    "'₦' || CASE WHEN revenue IS NULL OR revenue = 0 THEN '0' "
+    "WHEN revenue >= 1000000 THEN printf('%.2f', round_even(revenue * 0.000001, 2)) || 'M' "
+    "WHEN revenue >= 1000 THEN printf('%.2f', round_even(revenue * 0.001, 2)) || 'K' "
+    "ELSE format('{:,}', CAST(round_even(revenue, 0) AS BIGINT)) END"
+)
+
+LABEL_MONEY_SQL = _with(f"SELECT sheet_row, revenue, {_MONEY} AS revenue_label FROM o")
+
+
+def _percent(x: str) -> str:
+    return (
+        f"CASE WHEN {x} < 0 THEN '-' ELSE '' END || "
+        f"printf('%.1f', round_even(abs({x}) * 10, 0) / 10) || '%'"
+    )
+
+
+LABEL_PERCENT_SQL = _with(f"""
+, k AS ({_kpis()}), g AS ({_TARGETS}), r AS (
+  SELECT k.period, {_pct('k.revenue - g.target_revenue', 'g.target_revenue')} AS change_pct
+  FROM k JOIN g USING (period)
+)
+SELECT period, change_pct, {_percent('change_pct')} AS label,
+  CASE WHEN change_pct >= 0 THEN '▲' ELSE '▼' END || printf('%.1f', round_even(abs(change_pct) * 10, 0) / 10) || '%' AS arrow_label
+FROM r
+""")
+
+KPI_SNAPSHOT_SQL = _cust(f"""
+, k AS ({_kpis()}), g AS ({_TARGETS}),
+tot AS (
+  SELECT {_sum('gmv')} AS gmv, {_sum('revenue')} AS revenue, {_sum('profit')} AS profit,
+    count(*) AS orders, count(*) FILTER (WHERE on_time) AS on_time_orders, avg(total_mins) AS avg_total_mins,
+    count(*) FILTER (WHERE delivery_type = 'Free') AS free,
+    {_sum('delivery_fee')} AS delivery_fee, {_sum('delivery_cost')} AS delivery_cost
+  FROM o
+), h AS (
+  SELECT count(*) AS customers, count(*) FILTER (WHERE status = 'Active') AS active,
+    count(*) FILTER (WHERE status = 'At Risk') AS at_risk,
+    count(*) FILTER (WHERE status = 'Churned') AS churned,
+    count(*) FILTER (WHERE orders > 1) AS repeaters
+  FROM cust
+), y AS (
+  SELECT k.gmv, {_pct('k.gmv - g.target_gmv', 'g.target_gmv')} AS change_pct
+  FROM k JOIN g USING (period) WHERE period = 'ytd'
+)
+SELECT 1 AS position, 'ytd_gmv' AS metric, CAST(gmv AS DOUBLE) AS value, change_pct AS secondary_value,
+  CASE WHEN change_pct >= 0 THEN 'neutral' ELSE 'red' END AS signal FROM y
+UNION ALL SELECT 2, 'total_revenue', CAST(revenue AS DOUBLE), {_pct('revenue', 'gmv')}, 'neutral' FROM tot
+UNION ALL SELECT 3, 'profit_margin', {_pct('profit', 'revenue')}, CAST(profit AS DOUBLE),
+  CASE WHEN {_pct('profit', 'revenue')} >= 15 THEN 'green' ELSE 'amber' END FROM tot
+UNION ALL SELECT 4, 'active', CAST(active AS DOUBLE), {_pct('active', 'customers')}, 'green' FROM h
+UNION ALL SELECT 5, 'at_risk', CAST(at_risk AS DOUBLE),
+  CASE WHEN customers > 0 THEN 100 * CAST(at_risk AS DOUBLE) / customers END, 'amber' FROM h
+UNION ALL SELECT 6, 'churned', CAST(churned AS DOUBLE), {_pct('churned', 'customers')}, 'red' FROM h
+UNION ALL SELECT 7, 'orders', CAST(orders AS DOUBLE), CAST(gmv AS DOUBLE) / greatest(orders, 1), 'neutral' FROM tot
+UNION ALL SELECT 8, 'repeat_rate', {_pct('repeaters', 'customers')}, NULL, 'neutral' FROM h
+UNION ALL SELECT 9, 'on_time_rate', {_pct('on_time_orders', 'orders')}, NULL,
+  CASE WHEN {_pct('on_time_orders', 'orders')} >= 70 THEN 'green' ELSE 'red' END FROM tot
+UNION ALL SELECT 10, 'avg_total_mins', avg_total_mins, NULL, 'neutral' FROM tot
+UNION ALL SELECT 11, 'free_pct', CASE WHEN orders > 0 THEN 100 * CAST(free AS DOUBLE) / orders END, NULL,
+  CASE WHEN orders > 0 AND 100 * CAST(free AS DOUBLE) / orders > 50 THEN 'amber' ELSE 'neutral' END FROM tot
+UNION ALL SELECT 12, 'delivery_profit', CAST(delivery_fee - delivery_cost AS DOUBLE), NULL,
+  CASE WHEN delivery_fee - delivery_cost >= 0 THEN 'green' ELSE 'red' END FROM tot
+""")
+
 
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for the queries whose result SQL can state."""
@@ -803,4 +895,9 @@ def reference_sql() -> dict[str, str]:
         "winback_estimate": WINBACK_ESTIMATE_SQL,
         "label_periods": LABEL_PERIODS_SQL,
         "monthly_business_review": MONTHLY_BUSINESS_REVIEW_SQL,
+        "daily_kpi_backfill": DAILY_KPI_BACKFILL_SQL,
+        "daily_sales_stream": DAILY_SALES_SQL,
+        "label_money": LABEL_MONEY_SQL,
+        "label_percent": LABEL_PERCENT_SQL,
+        "kpi_snapshot": KPI_SNAPSHOT_SQL,
     }

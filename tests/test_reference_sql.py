@@ -101,6 +101,10 @@ QUERIES = {
     "winback_estimate": dashboard.winback_estimate,
     "label_periods": dashboard.label_periods,
     "monthly_business_review": dashboard.monthly_business_review,
+    "daily_kpi_backfill": jobs.daily_kpi_backfill_run,
+    "label_money": dashboard.label_money,
+    "label_percent": dashboard.label_percent,
+    "kpi_snapshot": dashboard.kpi_snapshot,
 }
 
 TABLES = ["order_entries", "rider_aliases", "target_entries", "target_exports"]
@@ -135,7 +139,7 @@ def _duckdb(folder: str, sql: str):
 
 # The streaming ingestion shares the batch ingestion's reference; it needs
 # arriving files and is checked where those are staged.
-STREAMED = {"stream_orders_ingest"}
+STREAMED = {"stream_orders_ingest", "daily_sales_stream"}
 
 
 def test_every_reference_has_a_query():
