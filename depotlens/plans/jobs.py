@@ -30,8 +30,9 @@ def ingest_orders(
 
     Rows whose date does not parse or whose payment is not above zero are
     written beside it with the reason, when ``rejected_path`` is given.
-    Cleaning is a narrow stage, so each task writes the partitions of its own
-    rows and nothing is shuffled.
+    Cleaning is a narrow stage, so each task writes the month partitions of
+    its own rows; the rejected rows are a second scan of only the three raw
+    columns they show.
     """
     write_table(clean_orders(raw, aliases), orders_path, ["year", "month"])
     if rejected_path is not None:
@@ -133,22 +134,22 @@ OUTREACH_FOLDERS = {customers.ACTIVE: "active", customers.AT_RISK: "at_risk",
 def write_outreach_lists(o: DataFrame, path: str, as_of: dt.date | str = DEFAULT_AS_OF) -> None:
     """Store one list per status: Active and At Risk by days ascending, Churned descending.
 
-    The lists are range-partitioned on (status, days), so every list is
-    spread over many tasks yet its part files are in list order.
+    The lists are range-partitioned on (list, days, customer), so every list
+    is spread over many tasks yet its part files are in list order.
     """
     p = customers.customer_outreach_lists(o, as_of)
-    order = F.array_position(F.array(*[F.lit(s) for s in customers.STATUSES]), F.col("status"))
     days = F.when(F.col("status") == customers.CHURNED, -F.col("days_since")).otherwise(
         F.col("days_since")
     )
     folder = F.coalesce(
         *[F.when(F.col("status") == s, F.lit(f)) for s, f in OUTREACH_FOLDERS.items()]
     )
-    ranked = p.withColumns({"_order": order, "_days": days, "list": folder})
-    spread = ranked.repartitionByRange("_order", "_days", "customer").sortWithinPartitions(
-        "_order", "_days", "customer"
-    )
-    write_table(spread.drop("_order", "_days"), path, ["list"])
+    # The list names sort in list order, so one sort on (list, days, customer)
+    # both orders each list and meets the writer's sort on the partition column.
+    keys = ["list", "_days", "customer"]
+    ranked = p.withColumns({"list": folder, "_days": days})
+    spread = ranked.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    write_table(spread.drop("_days"), path, ["list"])
 
 
 def customer_outreach_lists_run(spark: SparkSession, folder: str) -> DataFrame:
