@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from depotlens.operators import breakdowns, customers, filters, insights, labels
-from depotlens.operators import operations, reviews, sales
+from depotlens.operators import operations, quality, reviews, sales
 from depotlens.operators.cleaning import (
     TEXT_COLUMNS,
     add_margins,
@@ -407,3 +407,14 @@ def approx_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_business_review(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.monthly_business_review(inputs.orders(spark, folder))
+
+
+# Data quality and cohorts --------------------------------------------------------
+
+
+def target_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.target_coverage_gaps(inputs.orders(spark, folder), inputs.targets(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customer_cohort_retention(inputs.orders(spark, folder))

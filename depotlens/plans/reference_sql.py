@@ -813,6 +813,30 @@ UNION ALL SELECT 12, 'delivery_profit', CAST(delivery_fee - delivery_cost AS DOU
   CASE WHEN delivery_fee - delivery_cost >= 0 THEN 'green' ELSE 'red' END FROM tot
 """)
 
+TARGET_COVERAGE_GAPS_SQL = _with("""
+, od AS (SELECT order_date, CAST(count(*) AS BIGINT) AS orders FROM o GROUP BY order_date),
+td AS (SELECT period, CAST(count(*) AS BIGINT) AS n FROM t
+       WHERE period_type = 'Daily' AND period IS NOT NULL GROUP BY period)
+SELECT od.order_date, od.orders, coalesce(td.n, 0) AS daily_targets,
+  CASE WHEN coalesce(td.n, 0) = 0 THEN 'missing' ELSE 'repeated' END AS issue
+FROM od LEFT JOIN td ON td.period = od.order_date
+WHERE coalesce(td.n, 0) <> 1
+""")
+
+CUSTOMER_COHORT_RETENTION_SQL = _with("""
+, firsts AS (SELECT customer, min(year * 12 + month - 1) AS cohort FROM o
+             WHERE customer IS NOT NULL GROUP BY customer),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY cohort),
+act AS (SELECT DISTINCT customer, year * 12 + month - 1 AS m FROM o WHERE customer IS NOT NULL)
+SELECT CAST(f.cohort // 12 AS INTEGER) AS cohort_year, CAST(f.cohort % 12 + 1 AS INTEGER) AS cohort_month,
+  strftime(make_date(CAST(f.cohort // 12 AS INTEGER), CAST(f.cohort % 12 + 1 AS INTEGER), 1), '%b %Y') AS cohort_label,
+  CAST(a.m - f.cohort AS INTEGER) AS months_since, CAST(s.cohort_size AS BIGINT) AS cohort_size,
+  CAST(count(*) AS BIGINT) AS customers,
+  100 * CAST(count(*) AS DOUBLE) / s.cohort_size AS retention_pct
+FROM act a JOIN firsts f USING (customer) JOIN sizes s ON s.cohort = f.cohort
+GROUP BY f.cohort, a.m, s.cohort_size
+""")
+
 
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for the queries whose result SQL can state."""
@@ -900,4 +924,6 @@ def reference_sql() -> dict[str, str]:
         "label_money": LABEL_MONEY_SQL,
         "label_percent": LABEL_PERCENT_SQL,
         "kpi_snapshot": KPI_SNAPSHOT_SQL,
+        "target_coverage_gaps": TARGET_COVERAGE_GAPS_SQL,
+        "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
     }

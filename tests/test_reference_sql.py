@@ -105,6 +105,8 @@ QUERIES = {
     "label_money": dashboard.label_money,
     "label_percent": dashboard.label_percent,
     "kpi_snapshot": dashboard.kpi_snapshot,
+    "target_coverage_gaps": dashboard.target_coverage_gaps,
+    "customer_cohort_retention": dashboard.customer_cohort_retention,
 }
 
 TABLES = ["order_entries", "rider_aliases", "target_entries", "target_exports"]
