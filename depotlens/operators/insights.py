@@ -1,10 +1,9 @@
 """Executive insights: totals, month-to-date pace, leaders, KPI cards and the briefing.
 
-The cards and findings combine many scalars.  Each scalar comes from a
-one-row aggregate over the orders, the customers or the targets; every card
-or finding reads the one aggregate it needs and the rows are stacked with
-``unionByName``.  Identical aggregate plans are shared through Spark's
-exchange reuse, so each base aggregate is computed once per query.
+The cards and findings combine many scalars.  They come from a few one-row
+aggregates (order figures, customer figures, targets, leaders) placed side
+by side in a single row, from which every card or finding is one element of
+an ``inline`` array, so each aggregate is computed once per query.
 """
 
 from __future__ import annotations
@@ -180,76 +179,78 @@ def customer_scalars(
     )
 
 
-def gmv_targets(o: DataFrame, t: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """MTD and YTD GMV from ``order_scalars`` against the daily GMV targets."""
-    s = order_scalars(o, as_of)
-    rows = F.array(
-        F.struct(F.lit("mtd").alias("period"), F.col("mtd_gmv").alias("gmv")),
-        F.struct(F.lit("ytd").alias("period"), F.col("ytd_gmv").alias("gmv")),
-    )
-    long = s.select(F.inline(rows))
-    # period_targets has exactly three rows, so broadcasting it is bounded.
-    j = long.join(F.broadcast(sales.period_targets(t, as_of)), "period", "left")
-    return j.select("period", "gmv", "target_gmv", change("gmv", "target_gmv").alias("change_pct"))
+def one_row(*frames: DataFrame) -> DataFrame:
+    """Put one-row results side by side in a single row, without a join.
 
+    Every frame is a global aggregate (exactly one row) or a leader (at most
+    one row) with its own columns.  The frames are stacked, each padded with
+    nulls for the others' columns, and one global aggregate keeps each
+    column's single value; a missing leader leaves its columns null.
+    Reading all cards from this row lets Spark compute each aggregate once
+    instead of once per card.
+    """
+    types = {}
+    for f in frames:
+        for name, dtype in f.dtypes:
+            types.setdefault(name, dtype)
+    stacked = None
+    for f in frames:
+        padded = f.select(
+            *[F.col(n) if n in f.columns else F.lit(None).cast(t).alias(n) for n, t in types.items()]
+        )
+        stacked = padded if stacked is None else stacked.unionByName(padded)
+    return stacked.agg(*[F.max(n).alias(n) for n in types])
 
-# KPI cards ---------------------------------------------------------------
 
+def _rows(fields: list[str], rows: list[list[Column]]) -> Column:
+    return F.inline(F.array(*[F.struct(*[v.alias(n) for n, v in zip(fields, r)]) for r in rows]))
 
-def _card(df: DataFrame, position: int, metric: str, value: Column, secondary: Column | None,
-          signal: Column) -> DataFrame:
-    return df.select(
-        F.lit(position).alias("position"),
-        F.lit(metric).alias("metric"),
-        value.cast("double").alias("value"),
-        (secondary if secondary is not None else F.lit(None)).cast("double").alias(
-            "secondary_value"
-        ),
-        signal.alias("signal"),
-    )
 
+# KPI cards ---------------------------------------------------------------
+
+CARD_FIELDS = ["position", "metric", "value", "secondary_value", "signal"]
 
-def _stack(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+
+def _card(position: int, metric: str, value: Column, secondary: Column | None, signal: Column):
+    second = secondary if secondary is not None else F.lit(None)
+    return [F.lit(position), F.lit(metric), value.cast("double"), second.cast("double"), signal]
 
 
 def kpi_snapshot(o: DataFrame, t: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """The twelve headline KPIs as rows, each with a secondary figure and a signal.
 
-    All cards read three one-row results (order figures, customer figures
-    and the YTD GMV target), so the orders are aggregated twice in all.
+    All cards come from one row holding the order figures, the customer
+    figures and the targets, so the orders are aggregated twice in all.
     """
-    ytd = gmv_targets(o, t, as_of).where(F.col("period") == "ytd")
-    orders = order_scalars(o, as_of)
-    people = customer_scalars(o, as_of)
+    s = one_row(order_scalars(o, as_of), customer_scalars(o, as_of), sales.target_sums(t, as_of))
     c = F.col
+    ytd_change = change("ytd_gmv", "ytd__target_gmv")
     cards = [
-        _card(ytd, 1, "ytd_gmv", c("gmv"), c("change_pct"),
-              F.when(c("change_pct") >= 0, F.lit(NEUTRAL)).otherwise(F.lit(RED))),
-        _card(orders, 2, "total_revenue", c("revenue"), c("revenue_margin"), F.lit(NEUTRAL)),
-        _card(orders, 3, "profit_margin", c("profit_margin"), c("profit"),
+        _card(1, "ytd_gmv", c("ytd_gmv"), ytd_change,
+              F.when(ytd_change >= 0, F.lit(NEUTRAL)).otherwise(F.lit(RED))),
+        _card(2, "total_revenue", c("revenue"), c("revenue_margin"), F.lit(NEUTRAL)),
+        _card(3, "profit_margin", c("profit_margin"), c("profit"),
               F.when(c("profit_margin") >= 15, F.lit(GREEN)).otherwise(F.lit(AMBER))),
-        _card(people, 4, "active", c("active"), c("retention_rate"), F.lit(GREEN)),
-        _card(people, 5, "at_risk", c("at_risk"), c("at_risk_rate"), F.lit(AMBER)),
-        _card(people, 6, "churned", c("churned"), c("churn_rate"), F.lit(RED)),
-        _card(orders, 7, "orders", c("orders"), c("avg_order_value"), F.lit(NEUTRAL)),
-        _card(people, 8, "repeat_rate", c("repeat_rate"), None, F.lit(NEUTRAL)),
-        _card(orders, 9, "on_time_rate", c("on_time_rate"), None,
+        _card(4, "active", c("active"), c("retention_rate"), F.lit(GREEN)),
+        _card(5, "at_risk", c("at_risk"), c("at_risk_rate"), F.lit(AMBER)),
+        _card(6, "churned", c("churned"), c("churn_rate"), F.lit(RED)),
+        _card(7, "orders", c("orders"), c("avg_order_value"), F.lit(NEUTRAL)),
+        _card(8, "repeat_rate", c("repeat_rate"), None, F.lit(NEUTRAL)),
+        _card(9, "on_time_rate", c("on_time_rate"), None,
               F.when(c("on_time_rate") >= 70, F.lit(GREEN)).otherwise(F.lit(RED))),
-        _card(orders, 10, "avg_total_mins", c("avg_total_mins"), None, F.lit(NEUTRAL)),
-        _card(orders, 11, "free_pct", c("free_pct"), None,
+        _card(10, "avg_total_mins", c("avg_total_mins"), None, F.lit(NEUTRAL)),
+        _card(11, "free_pct", c("free_pct"), None,
               F.when(c("free_pct") > 50, F.lit(AMBER)).otherwise(F.lit(NEUTRAL))),
-        _card(orders, 12, "delivery_profit", c("delivery_profit"), None,
+        _card(12, "delivery_profit", c("delivery_profit"), None,
               F.when(c("delivery_profit") >= 0, F.lit(GREEN)).otherwise(F.lit(RED))),
     ]
-    return _stack(cards).orderBy("position")
+    return s.select(_rows(CARD_FIELDS, cards)).orderBy("position")
 
 
 # Briefing ------------------------------------------------------------------
 
+FINDING_FIELDS = ["position", "section", "topic", "signal", "message", "present"]
+
 
 def _fmt(c: Column, digits: int = 1) -> Column:
     return F.format_number(c.cast("double"), digits)
@@ -259,52 +260,58 @@ def _money(c: Column) -> Column:
     return F.concat(F.lit("₦"), F.format_number(c.cast("double"), 0))
 
 
-def _finding(df: DataFrame, position: int, section: str, topic: str, signal: Column,
-             message: Column) -> DataFrame:
-    return df.select(
-        F.lit(position).alias("position"),
-        F.lit(section).alias("section"),
-        F.lit(topic).alias("topic"),
-        signal.alias("signal"),
-        message.alias("message"),
-    )
+def _or_na(c: Column) -> Column:
+    return F.coalesce(_fmt(c), F.lit("n/a"))
 
 
 def _sign(c: Column) -> Column:
     return F.when(c >= 0, F.lit(GREEN)).otherwise(F.lit(RED))
 
 
-def _or_na(c: Column) -> Column:
-    return F.coalesce(_fmt(c), F.lit("n/a"))
+def _finding(position: int, section: str, topic: str, signal: Column, message: Column,
+             present: Column | None = None):
+    return [F.lit(position), F.lit(section), F.lit(topic), signal, message,
+            present if present is not None else F.lit(True)]
 
 
 def executive_briefing(o: DataFrame, t: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Up to ten rule-based findings, each with a topic, a signal and a message.
 
     The churn alert appears only when some customer has churned; the leader
-    findings only when a leader exists.  The findings read the same shared
-    one-row results as the KPI cards, plus the product and area leaders.
+    findings only when a leader exists.  All findings come from one row of
+    order figures, customer figures, targets and the product and area leaders.
     """
+    product = top_product(o).select(
+        F.col("order_type").alias("top_product"),
+        F.col("revenue").alias("top_product_revenue"),
+        F.col("share_pct").alias("top_product_share"),
+    )
+    area = top_area(o).select(
+        F.col("area").alias("top_area"),
+        F.col("revenue").alias("top_area_revenue"),
+        F.col("share_pct").alias("top_area_share"),
+    )
+    s = one_row(
+        order_scalars(o, as_of), customer_scalars(o, as_of), sales.target_sums(t, as_of), product, area
+    )
     c = F.col
-    targets = gmv_targets(o, t, as_of)
-    mtd = targets.where(c("period") == "mtd")
-    ytd = targets.where(c("period") == "ytd")
-    orders = order_scalars(o, as_of)
-    people = customer_scalars(o, as_of)
-    leader_p = top_product(o)
-    leader_a = top_area(o)
-
-    def vs_target(label: str) -> Column:
-        return F.concat(
-            F.lit(f"{label} GMV is "), _money(c("gmv")), F.lit(" against a target of "),
-            _money(c("target_gmv")), F.lit(", a variance of "), _fmt(c("change_pct")), F.lit("%."),
+
+    def vs_target(label: str, period: str) -> tuple[Column, Column]:
+        pct_change = change(f"{period}_gmv", f"{period}__target_gmv")
+        message = F.concat(
+            F.lit(f"{label} GMV is "), _money(c(f"{period}_gmv")), F.lit(" against a target of "),
+            _money(c(f"{period}__target_gmv")), F.lit(", a variance of "), _fmt(pct_change),
+            F.lit("%."),
         )
+        return _sign(pct_change), message
 
+    mtd_signal, mtd_message = vs_target("Month-to-date", "mtd")
+    ytd_signal, ytd_message = vs_target("Year-to-date", "ytd")
     findings = [
-        _finding(mtd, 1, "financial", "mtd", _sign(c("change_pct")), vs_target("Month-to-date")),
-        _finding(ytd, 2, "financial", "ytd", _sign(c("change_pct")), vs_target("Year-to-date")),
+        _finding(1, "financial", "mtd", mtd_signal, mtd_message),
+        _finding(2, "financial", "ytd", ytd_signal, ytd_message),
         _finding(
-            orders, 3, "financial", "growth", _sign(c("growth_pct")),
+            3, "financial", "growth", _sign(c("growth_pct")),
             F.concat(
                 F.lit("Month-to-date GMV of "), _money(c("mtd_gmv")), F.lit(" is "),
                 _fmt(c("growth_pct")), F.lit("% against last month's "),
@@ -312,7 +319,7 @@ def executive_briefing(o: DataFrame, t: DataFrame, as_of: dt.date | str = DEFAUL
             ),
         ),
         _finding(
-            people, 4, "customers", "retention",
+            4, "customers", "retention",
             F.when(c("retention_rate") >= 50, F.lit(GREEN))
             .when(c("retention_rate") >= 30, F.lit(AMBER))
             .otherwise(F.lit(RED)),
@@ -323,38 +330,41 @@ def executive_briefing(o: DataFrame, t: DataFrame, as_of: dt.date | str = DEFAUL
             ),
         ),
         _finding(
-            people.where(c("churned") > 0), 5, "customers", "churn_alert", F.lit(RED),
+            5, "customers", "churn_alert", F.lit(RED),
             F.concat(
                 c("churned").cast("string"),
                 F.lit(" customers have churned; winning back 30% could recover about "),
                 _money(c("winback_estimate")), F.lit("."),
             ),
+            c("churned") > 0,
         ),
         _finding(
-            people.where(c("top_customer").isNotNull()), 6, "products_areas", "top_customer",
-            F.lit(NEUTRAL),
+            6, "products_areas", "top_customer", F.lit(NEUTRAL),
             F.concat(
                 F.lit("Top customer "), c("top_customer"), F.lit(" brought "),
                 _money(c("top_revenue")), F.lit(" of net revenue ("), _or_na(c("top_share_pct")),
                 F.lit("% of all)."),
             ),
+            c("top_customer").isNotNull(),
         ),
         _finding(
-            leader_p, 7, "products_areas", "product_mix", F.lit(NEUTRAL),
+            7, "products_areas", "product_mix", F.lit(NEUTRAL),
             F.concat(
-                c("order_type"), F.lit(" leads products with "), _money(c("revenue")),
-                F.lit(" of net revenue ("), _or_na(c("share_pct")), F.lit("%)."),
+                c("top_product"), F.lit(" leads products with "), _money(c("top_product_revenue")),
+                F.lit(" of net revenue ("), _or_na(c("top_product_share")), F.lit("%)."),
             ),
+            c("top_product").isNotNull(),
         ),
         _finding(
-            leader_a, 8, "products_areas", "top_area", F.lit(NEUTRAL),
+            8, "products_areas", "top_area", F.lit(NEUTRAL),
             F.concat(
-                c("area"), F.lit(" is the top area with "), _money(c("revenue")),
-                F.lit(" of net revenue ("), _or_na(c("share_pct")), F.lit("%)."),
+                c("top_area"), F.lit(" is the top area with "), _money(c("top_area_revenue")),
+                F.lit(" of net revenue ("), _or_na(c("top_area_share")), F.lit("%)."),
             ),
+            c("top_area").isNotNull(),
         ),
         _finding(
-            orders, 9, "operations", "delivery",
+            9, "operations", "delivery",
             F.when(c("on_time_rate") >= 70, F.lit(GREEN))
             .when(c("on_time_rate") >= 50, F.lit(AMBER))
             .otherwise(F.lit(RED)),
@@ -364,7 +374,7 @@ def executive_briefing(o: DataFrame, t: DataFrame, as_of: dt.date | str = DEFAUL
             ),
         ),
         _finding(
-            orders, 10, "operations", "subsidy",
+            10, "operations", "subsidy",
             F.when(c("free_pct") > 50, F.lit(AMBER)).otherwise(F.lit(GREEN)),
             F.concat(
                 _or_na(c("free_pct")), F.lit("% of deliveries are free; deliveries net "),
@@ -372,4 +382,5 @@ def executive_briefing(o: DataFrame, t: DataFrame, as_of: dt.date | str = DEFAUL
             ),
         ),
     ]
-    return _stack(findings).orderBy("position")
+    rows = s.select(_rows(FINDING_FIELDS, findings))
+    return rows.where(F.col("present")).drop("present").orderBy("position")

@@ -135,8 +135,12 @@ def daily_targets(t: DataFrame) -> DataFrame:
     return t.where((F.col("period_type") == "Daily") & F.col("period").isNotNull())
 
 
-def period_targets(t: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Daily GMV and revenue targets summed from each period's start through ``as_of``."""
+def target_sums(t: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """One row: daily GMV and revenue targets summed per period through ``as_of``.
+
+    Columns are ``<period>__target_gmv`` and ``<period>__target_revenue`` for
+    ``wtd``, ``mtd`` and ``ytd``.
+    """
     d = to_date(as_of)
     p = periods(d)
     aggs = []
@@ -145,8 +149,12 @@ def period_targets(t: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFr
         aggs.append(sum0(F.when(inside, F.col("target_gmv"))).alias(f"{n}__target_gmv"))
         aggs.append(sum0(F.when(inside, F.col("target_revenue"))).alias(f"{n}__target_revenue"))
     first = min(p[n].first for n in TARGET_PERIODS)
-    one = daily_targets(t).where(F.col("period").between(F.lit(first), F.lit(d))).agg(*aggs)
-    return _to_long(one, TARGET_PERIODS, ["target_gmv", "target_revenue"])
+    return daily_targets(t).where(F.col("period").between(F.lit(first), F.lit(d))).agg(*aggs)
+
+
+def period_targets(t: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Daily GMV and revenue targets summed from each period's start through ``as_of``."""
+    return _to_long(target_sums(t, as_of), TARGET_PERIODS, ["target_gmv", "target_revenue"])
 
 
 def _compare(o: DataFrame, current: Span, prior: Span, measure: str) -> DataFrame:
