@@ -5,9 +5,11 @@
   target comparison is trusted.
 * ``customer_cohort_retention`` follows each month's new customers through
   the later months in which they order again.
+* ``area_rider_coverage`` shows, per area and month, how many riders served
+  it and how much of the work fell on one rider.
 
-Both aggregate to one row per date or per (cohort, month) before any join,
-so their joins have one row per key on each side.
+Each aggregates to one row per date, per (cohort, month) or per (area,
+month, rider) before any join, so joins have one row per key on each side.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.functions.expressions import month_label
+from depotlens.functions.expressions import month_label, pct
 from depotlens.operators.sales import daily_targets
 
 MISSING, REPEATED = "missing", "repeated"
@@ -84,3 +86,48 @@ def customer_cohort_retention(o: DataFrame) -> DataFrame:
         "customers",
         (F.lit(100.0) * F.col("customers") / F.col("cohort_size")).alias("retention_pct"),
     ).orderBy("cohort_year", "cohort_month", "months_since")
+
+
+def area_rider_coverage(o: DataFrame) -> DataFrame:
+    """Per area and month: riders, the busiest rider and their share, and delivery minutes.
+
+    ``riders`` counts distinct non-null riders; ``top_rider`` has the most
+    rows (ties to the smaller name) and ``top_rider_share`` is its share of
+    the rows with a rider.  ``avg_delivery_mins`` is the mean start-to-done
+    time to one decimal, ties to even, from exact second totals.  Rows are
+    first reduced per (area, month, rider), so even a rider or area holding
+    a third of all rows is aggregated map-side.
+    """
+    seconds = F.rint(F.col("delivery_mins") * 60).cast("long")
+    per_rider = (
+        o.where(F.col("area").isNotNull())
+        .groupBy("year", "month", "area", "rider")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(seconds).alias("secs"),
+            F.count(seconds).alias("timed"),
+        )
+    )
+    named = F.col("rider").isNotNull()
+    rank = F.when(named, F.struct(F.negative("n"), F.col("rider")))
+    per_area = per_rider.groupBy("year", "month", "area").agg(
+        F.sum("n").alias("rows"),
+        F.count("rider").alias("riders"),
+        F.min_by(F.struct("rider", "n"), rank).alias("top"),
+        F.sum(F.when(named, F.col("n"))).alias("named_rows"),
+        F.sum("secs").alias("secs"),
+        F.sum("timed").alias("timed"),
+    )
+    mean = F.when(
+        F.col("timed") > 0, F.rint(F.col("secs").cast("double") / (F.col("timed") * 6)) / 10
+    )
+    return per_area.select(
+        "year",
+        "month",
+        "area",
+        F.col("rows").cast("long").alias("rows"),
+        "riders",
+        F.col("top.rider").alias("top_rider"),
+        pct("top.n", "named_rows").alias("top_rider_share"),
+        mean.alias("avg_delivery_mins"),
+    ).orderBy("year", "month", "area")

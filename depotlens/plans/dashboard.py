@@ -418,3 +418,7 @@ def target_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return quality.customer_cohort_retention(inputs.orders(spark, folder))
+
+
+def area_rider_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.area_rider_coverage(inputs.orders(spark, folder))

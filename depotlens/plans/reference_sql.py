@@ -837,6 +837,19 @@ FROM act a JOIN firsts f USING (customer) JOIN sizes s ON s.cohort = f.cohort
 GROUP BY f.cohort, a.m, s.cohort_size
 """)
 
+AREA_RIDER_COVERAGE_SQL = _with(f"""
+, pr AS (
+  SELECT year, month, area, rider, count(*) AS n,
+    sum(CAST(round_even(delivery_mins * 60, 0) AS BIGINT)) AS secs, count(delivery_mins) AS timed
+  FROM o WHERE area IS NOT NULL GROUP BY year, month, area, rider
+)
+SELECT year, month, area, CAST(sum(n) AS BIGINT) AS rows, CAST(count(rider) AS BIGINT) AS riders,
+  arg_min(rider, struct_pack(neg := -n, r := rider)) FILTER (WHERE rider IS NOT NULL) AS top_rider,
+  {_pct("max(n) FILTER (WHERE rider IS NOT NULL)", "sum(n) FILTER (WHERE rider IS NOT NULL)")} AS top_rider_share,
+  CASE WHEN sum(timed) > 0 THEN round_even(CAST(sum(secs) AS DOUBLE) / (6 * sum(timed)), 0) / 10 END AS avg_delivery_mins
+FROM pr GROUP BY year, month, area
+""")
+
 
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for the queries whose result SQL can state."""
@@ -926,4 +939,5 @@ def reference_sql() -> dict[str, str]:
         "kpi_snapshot": KPI_SNAPSHOT_SQL,
         "target_coverage_gaps": TARGET_COVERAGE_GAPS_SQL,
         "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+        "area_rider_coverage": AREA_RIDER_COVERAGE_SQL,
     }

@@ -107,6 +107,7 @@ QUERIES = {
     "kpi_snapshot": dashboard.kpi_snapshot,
     "target_coverage_gaps": dashboard.target_coverage_gaps,
     "customer_cohort_retention": dashboard.customer_cohort_retention,
+    "area_rider_coverage": dashboard.area_rider_coverage,
 }
 
 TABLES = ["order_entries", "rider_aliases", "target_entries", "target_exports"]
