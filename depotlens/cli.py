@@ -77,7 +77,7 @@ def main(argv: list[str] | None = None) -> None:
     out = args.out.rstrip("/")
     if args.command == "ingest":
         jobs.ingest_orders(
-            inputs.raw_orders(spark, args.tables),
+            inputs.raw_orders(spark, args.tables, checkpoint=True),
             inputs.rider_aliases(spark, args.tables),
             f"{out}/orders",
             f"{out}/rejected_orders",

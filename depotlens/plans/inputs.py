@@ -27,8 +27,9 @@ TARGET_EXPORTS = "target_exports"
 RIDER_ALIASES = "rider_aliases"
 
 
-def raw_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return read_order_entries(spark, table_path(folder, ORDER_ENTRIES))
+def raw_orders(spark: SparkSession, folder: str, checkpoint: bool = False) -> DataFrame:
+    """The raw orders sheet; ``checkpoint`` as in ``sources.sheets.spread``."""
+    return read_order_entries(spark, table_path(folder, ORDER_ENTRIES), checkpoint)
 
 
 def rider_aliases(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,8 +31,10 @@ def ingest_orders(
     Rows whose date does not parse or whose payment is not above zero are
     written beside it with the reason, when ``rejected_path`` is given.
     Cleaning is a narrow stage, so each task writes the month partitions of
-    its own rows; the rejected rows are a second scan of only the three raw
-    columns they show.
+    its own rows.  Both outputs derive from ``raw``: read it with
+    ``checkpoint=True`` when the sheet is a single small file, so that it is
+    spread and materialized once; a large table is scanned once per output
+    (the rejected rows read only the three raw columns they show).
     """
     write_table(clean_orders(raw, aliases), orders_path, ["year", "month"])
     if rejected_path is not None:
@@ -52,7 +54,7 @@ def read_cleaned_orders(spark: SparkSession, path: str) -> DataFrame:
 def ingest_orders_run(spark: SparkSession, folder: str) -> DataFrame:
     root = new_location(spark, "ingest")
     ingest_orders(
-        inputs.raw_orders(spark, folder),
+        inputs.raw_orders(spark, folder, checkpoint=True),
         inputs.rider_aliases(spark, folder),
         f"{root}/orders",
         f"{root}/rejected",
@@ -63,7 +65,7 @@ def ingest_orders_run(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_order_rows_run(spark: SparkSession, folder: str) -> DataFrame:
     root = new_location(spark, "ingest")
     ingest_orders(
-        inputs.raw_orders(spark, folder),
+        inputs.raw_orders(spark, folder, checkpoint=True),
         inputs.rider_aliases(spark, folder),
         f"{root}/orders",
         f"{root}/rejected",

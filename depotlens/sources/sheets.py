@@ -30,25 +30,38 @@ def _null_tokens(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select("sheet_row", *[null_token(c).alias(c) for c in columns])
 
 
-def spread(df: DataFrame, key: str = "sheet_row") -> DataFrame:
+def spread(df: DataFrame, key: str = "sheet_row", checkpoint: bool = False) -> DataFrame:
     """Spread a scan that yields fewer splits than the session has cores.
 
     A sheet exported as one file with a single Parquet row group cannot be
-    split, so all cleaning would run in one task.  A large table already has
-    at least one split per core and is returned unchanged, without a shuffle.
-    The spread is by ranges of the unique ``key``: sheet rows are in entry
-    order, so each task holds a run of consecutive dates and writes few
-    month partitions, and the ranges are the same on a retry.
+    split, so all cleaning would run in one task.  The rows are spread by
+    ranges of the unique ``key``: sheet rows are in entry order, so each task
+    holds a run of consecutive dates and writes few month partitions, and
+    the ranges are the same on a retry.  A large table already has at least
+    one split per core and is returned unchanged, with no shuffle.
+
+    With ``checkpoint`` (for jobs that read every column, such as
+    ingestion) the spread rows are checkpointed in the session's checkpoint
+    folder, when it has one: Catalyst would otherwise push the cleaning
+    filters below the spread, back into the single scan task.  Queries leave
+    it off so that column pruning still reaches the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartitionByRange(cores, key)
-    return df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    spread_rows = df.repartitionByRange(cores, key)
+    if checkpoint and spark.sparkContext.getCheckpointDir():
+        return spread_rows.checkpoint()
+    return spread_rows
 
 
-def read_order_entries(spark: SparkSession, path: str) -> DataFrame:
-    """The orders sheet as a Parquet table of texts, null tokens made null."""
-    raw = spread(spark.read.schema(ORDER_ENTRIES_SCHEMA).parquet(path))
+def read_order_entries(spark: SparkSession, path: str, checkpoint: bool = False) -> DataFrame:
+    """The orders sheet as a Parquet table of texts, null tokens made null.
+
+    ``checkpoint`` is passed to ``spread``.
+    """
+    raw = spread(spark.read.schema(ORDER_ENTRIES_SCHEMA).parquet(path), checkpoint=checkpoint)
     return _null_tokens(raw, ORDER_TEXT_COLUMNS)
 
 
