@@ -1,12 +1,15 @@
-"""The dashboard's global filter: the choices it offers and the rows it keeps."""
+"""The dashboard's global filter (the choices it offers and the rows it keeps) and period slices."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotlens.functions.periods import DEFAULT_AS_OF, periods, to_date
+
 DEFAULT_MONTHS = [11, 12]
 DEFAULT_ORDER_TYPES = ["Petrol (Pms)", "Gas (Lpg)"]
 
@@ -65,3 +68,23 @@ def filtered_order_count(
 ) -> DataFrame:
     """Rows left after the filter, repeated rows and null order IDs included."""
     return filter_orders(o, months, order_types).agg(F.count(F.lit(1)).alias("orders"))
+
+
+def period_orders(
+    o: DataFrame, period: str, as_of: dt.date | str = DEFAULT_AS_OF, close_at_as_of: bool = False
+) -> DataFrame:
+    """Orders of one named period relative to ``as_of``.
+
+    Periods: ``yesterday``, ``wtd``, ``mtd``, ``ytd``, ``last_week_to_date``,
+    ``last_month_to_date``, ``last_month`` and ``last_30_days``.  The to-date
+    periods are open-ended for orders (future-dated rows count); with
+    ``close_at_as_of`` they stop at ``as_of``, as targets do.  The ``year``
+    bound lets a table partitioned by year skip folders.
+    """
+    span = periods(as_of)[period]
+    if close_at_as_of and span.last is None:
+        span = span.closed(to_date(as_of))
+    cond = (F.col("year") >= span.first.year) & span.contains("order_date")
+    if span.last is not None:
+        cond = cond & (F.col("year") <= span.last.year)
+    return o.where(cond)

@@ -91,6 +91,11 @@ def time_slot(hour) -> F.Column:
     return expr.otherwise(F.lit(NIGHT))
 
 
+def add_time_slot(df: DataFrame, hour: str = "order_hour") -> DataFrame:
+    """Add ``time_slot`` from the order hour (``Unknown`` when the hour is null)."""
+    return df.withColumn("time_slot", time_slot(hour))
+
+
 def orders_by_time_slot(o: DataFrame) -> DataFrame:
     """Rows per time of day; always four rows, Unknown left out.
 

@@ -7,6 +7,8 @@ sheet reader of the dashboard does.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,15 +78,31 @@ def read_rider_aliases(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RIDER_ALIASES_SCHEMA).parquet(path).select("spelling", "rider")
 
 
+def drop_unnamed_columns(df: DataFrame) -> DataFrame:
+    """Drop columns whose header is blank or starts with ``Unnamed``, even if they hold data.
+
+    Spark names a blank CSV header ``_c<N>``; those go too.
+    """
+    keep = [
+        c for c in df.columns
+        if c.strip() and not c.strip().startswith("Unnamed") and not re.fullmatch(r"_c[0-9]+", c.strip())
+    ]
+    return df.select(*[F.col(f"`{c}`") for c in keep])
+
+
+def strip_headers(df: DataFrame) -> DataFrame:
+    """Trim white space from every column name."""
+    return df.toDF(*[c.strip() for c in df.columns])
+
+
 def _read_sheet_csv(
     spark: SparkSession, path: str, headers: dict[str, str], multi_line: bool
 ) -> DataFrame:
     """A sheet exported as CSV files, columns bound by their trimmed header names.
 
-    Blank headers (Spark names them ``_cN``) and ``Unnamed`` columns are
-    dropped.  Headers that are absent become typed nulls.  ``sheet_row`` is the
-    line number of a record among the data records of its file, plus one for
-    the header line, which is only meaningful for single-line records.
+    Blank and ``Unnamed`` columns are dropped and headers trimmed; headers
+    that are absent become typed nulls.  ``sheet_row`` is a stable row
+    number within the scan (no shuffle), not the sheet's own line number.
     """
     reader = (
         spark.read.option("header", True)
@@ -93,19 +111,12 @@ def _read_sheet_csv(
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
     )
-    raw = reader.csv(path)
-    kept = {}
+    raw = strip_headers(drop_unnamed_columns(reader.csv(path)))
+    present = {}
     for name in raw.columns:
-        trimmed = name.strip()
-        if trimmed == "" or trimmed.startswith("Unnamed") or trimmed.startswith("_c"):
-            continue
-        if trimmed in headers and headers[trimmed] not in kept:
-            kept[headers[trimmed]] = F.col(f"`{name}`")
-    cols = []
-    for target in headers.values():
-        c = kept.get(target, F.lit(None).cast("string"))
-        cols.append(null_token(c).alias(target))
-    # A stable per-file row number; monotonically_increasing_id needs no shuffle.
+        if name in headers and headers[name] not in present:
+            present[headers[name]] = F.col(f"`{name}`")
+    cols = [null_token(present.get(t, F.lit(None).cast("string"))).alias(t) for t in headers.values()]
     return raw.select(F.monotonically_increasing_id().alias("sheet_row"), *cols)
 
 

@@ -70,3 +70,35 @@ def test_outreach_lists_are_stored_in_list_order(spark):
     stored = spark.read.parquet(path)
     assert stored.count() == stored.select("customer").distinct().count()
     assert stored.where(F.col("customer").isNull()).count() == 0
+
+
+def test_header_cleanup(spark):
+    df = spark.createDataFrame([(1, 2, 3, 4)], ["  Period ", "Unnamed: 3", "_c7", "Notes"])
+    from depotlens.sources.sheets import drop_unnamed_columns, strip_headers
+
+    assert strip_headers(drop_unnamed_columns(df)).columns == ["Period", "Notes"]
+
+
+def test_reports_round_trip(spark):
+    from depotlens.sources.sinks import write_report
+
+    df = spark.createDataFrame([("a", 1.5), ("b", None)], "k string, v double")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_report(df, f"{folder}/p")
+    write_report(df, f"{folder}/c", "csv")
+    assert sorted(spark.read.parquet(f"{folder}/p").collect()) == sorted(df.collect())
+    back = spark.read.option("header", True).schema("k string, v double").csv(f"{folder}/c")
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_period_orders(spark):
+    from depotlens.operators.filters import period_orders
+
+    folder = os.path.join(data_dir(), "sf0.001")
+    o = inputs.orders(spark, folder)
+    n = period_orders(o, "last_month", "2025-11-20").count()
+    exact = o.where(F.col("order_date").between(dt.date(2025, 10, 1), dt.date(2025, 10, 31))).count()
+    assert n == exact
+    open_mtd = period_orders(o, "mtd", "2025-11-20").count()
+    closed_mtd = period_orders(o, "mtd", "2025-11-20", close_at_as_of=True).count()
+    assert open_mtd >= closed_mtd
