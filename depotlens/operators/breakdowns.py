@@ -170,22 +170,31 @@ def orders_by_area(o: DataFrame) -> DataFrame:
     return count_orders_by(o, "area").orderBy(F.desc("orders"), "area")
 
 
-def weekly_orders_per_customer(o: DataFrame, weeks: int = 8) -> DataFrame:
+def iso_week_year(date: str = "order_date") -> Column:
+    """The ISO-8601 week-year of a date: the year of that week's Thursday."""
+    d = F.col(date)
+    return F.year(F.date_add(d, F.lit(3) - F.weekday(d)))
+
+
+def weekly_orders_per_customer(o: DataFrame, weeks: int = 8, by_year: bool = False) -> DataFrame:
     """Mean orders per customer in each of the ``weeks`` highest ISO week numbers.
 
-    Weeks are pooled over years.  Keeping the highest week numbers is the
-    report itself: it is a top-``weeks`` of an aggregate with at most 53 rows.
+    By default weeks are pooled over years, as the dashboard does, and the
+    highest week numbers are kept, not the latest weeks.  With ``by_year``
+    weeks are keyed by ISO week-year and number, and the latest are kept
+    (an ``iso_year`` column is added).  Keeping the top weeks is the report
+    itself: it is a top-``weeks`` of an aggregate with one row per week.
     """
-    per_customer = (
-        o.where(F.col("customer").isNotNull())
-        .groupBy("week", "customer")
-        .agg(F.count("order_id").alias("orders"))
-    )
-    per_week = per_customer.groupBy("week").agg(F.avg("orders").alias("avg_orders"))
-    top = per_week.orderBy(F.desc("week")).limit(weeks)
-    return top.select(
-        "week", F.concat(F.lit("WK"), F.col("week").cast("string")).alias("week_label"), "avg_orders"
-    ).orderBy("week")
+    keys = ["week"]
+    base = o.where(F.col("customer").isNotNull())
+    if by_year:
+        base = base.withColumn("iso_year", iso_week_year())
+        keys = ["iso_year", "week"]
+    per_customer = base.groupBy(*keys, "customer").agg(F.count("order_id").alias("orders"))
+    per_week = per_customer.groupBy(*keys).agg(F.avg("orders").alias("avg_orders"))
+    top = per_week.orderBy(*[F.desc(k) for k in keys]).limit(weeks)
+    label = F.concat(F.lit("WK"), F.col("week").cast("string")).alias("week_label")
+    return top.select(*keys, label, "avg_orders").orderBy(*keys)
 
 
 def monthly_reorder_rate(o: DataFrame) -> DataFrame:

@@ -162,3 +162,26 @@ def test_results_survive_repartitioning(o):
     a = sorted(tuple(r) for r in customers.customer_status_by_month(o).collect())
     b = sorted(tuple(r) for r in customers.customer_status_by_month(o.repartition(7)).collect())
     assert a == b
+
+
+def test_iso_week_year_crosses_new_year(spark):
+    from depotlens.operators.breakdowns import iso_week_year
+
+    df = spark.createDataFrame([("2025-12-29",), ("2027-01-01",), ("2021-01-03",)], "d string")
+    got = [r[0] for r in df.select(F.to_date("d").alias("order_date")).select(iso_week_year()).collect()]
+    assert got == [2026, 2026, 2020]
+
+
+def test_weekly_orders_by_year_keeps_latest_weeks(o):
+    got = breakdowns.weekly_orders_per_customer(o, weeks=2, by_year=True).collect()
+    assert [(r["iso_year"], r["week"]) for r in got] == [(2025, 13), (2025, 14)]
+
+
+def test_filter_semantics(o):
+    from depotlens.operators.filters import filter_orders
+
+    o = o.withColumn("order_type", F.when(F.col("area") == "North", F.lit("Gas (Lpg)")))
+    everything = filter_orders(o, None, None).count()
+    assert everything == o.where(F.col("order_type").isNotNull()).count()
+    assert filter_orders(o, [], ["x"]).count() == o.count()
+    assert filter_orders(o, [3], []).count() == o.count()
