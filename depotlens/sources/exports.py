@@ -51,7 +51,7 @@ def parse_csv_records(files: DataFrame, key: str = "export_id", body: str = "bod
     )
     non_empty = F.filter(lines, lambda r: r != "")
     staged = files.select(F.col(key), non_empty.alias("records"))
-    header = F.transform(_fields(F.element_at("records", 1)), strip_space)
+    header = F.transform(_fields(F.try_element_at("records", F.lit(1))), strip_space)
     exploded = staged.select(
         key,
         header.alias("header"),

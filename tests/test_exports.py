@@ -63,3 +63,9 @@ def test_real_exports_match_csv_module(spark):
     got = _spark_records(spark, bodies)
     for i, body in enumerate(bodies):
         assert got[i] == _oracle(body)
+
+
+def test_empty_and_header_only_exports_give_no_records(spark):
+    # Made-up bodies: an empty file and a file with only its header and blank lines.
+    got = _spark_records(spark, ["", "Period,Period Type\n\n\n", BODIES[1]])
+    assert set(got) == {2}
