@@ -141,3 +141,14 @@ def test_title_case_text_holding_the_marker_character(spark):
     # Made-up text holding a control character, which takes the split-and-join path.
     values = ["ab\u0001 cd", "\u0001x-y"]
     assert _one_column(spark, values, clean_text) == ["Ab\u0001 Cd", "\u0001X-Y"]
+
+
+def test_large_alias_tables_are_joined(spark):
+    from depotlens.operators import cleaning
+
+    # Made-up spellings, more than the literal-map limit.
+    n = cleaning.ALIAS_MAP_LIMIT + 5
+    aliases = spark.createDataFrame([(f"R{i}", f"Rider {i}") for i in range(n)], "spelling string, rider string")
+    df = spark.createDataFrame([("R3",), ("r3",), (None,)], "rider string")
+    got = sorted((r[0] for r in apply_aliases(df, aliases).collect()), key=str)
+    assert got == sorted(["Rider 3", "r3", None], key=str)
