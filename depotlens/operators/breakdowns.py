@@ -127,7 +127,7 @@ def gmv_by_station(o: DataFrame) -> DataFrame:
 
 
 def ltv_by_area(o: DataFrame) -> DataFrame:
-    """The dashboard's 'lifetime value' per area: total GMV of the area's orders."""
+    """Lifetime value per area, as the views define it: the total GMV of the area's orders."""
     return sum_by(o, "area", "gmv", "ltv").orderBy(F.desc("ltv"), "area")
 
 
@@ -179,7 +179,7 @@ def iso_week_year(date: str = "order_date") -> Column:
 def weekly_orders_per_customer(o: DataFrame, weeks: int = 8, by_year: bool = False) -> DataFrame:
     """Mean orders per customer in each of the ``weeks`` highest ISO week numbers.
 
-    By default weeks are pooled over years, as the dashboard does, and the
+    By default weeks are pooled over years (ISO numbers without their year), and the
     highest week numbers are kept, not the latest weeks.  With ``by_year``
     weeks are keyed by ISO week-year and number, and the latest are kept
     (an ``iso_year`` column is added).  Keeping the top weeks is the report

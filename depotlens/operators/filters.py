@@ -1,4 +1,4 @@
-"""The dashboard's global filter (the choices it offers and the rows it keeps) and period slices."""
+"""The global filter of the dashboard views (the choices it offers and the rows it keeps) and period slices."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def filter_orders(
 
     ``None`` means everything is ticked: all months and every non-null
     product, so null products drop.  An empty list on either side turns off
-    both filters, as the dashboard does.
+    both filters, so an emptied selection shows every row.
     """
     if months is not None and len(months) == 0 or order_types is not None and len(order_types) == 0:
         return o

@@ -1,6 +1,6 @@
 """Each query against its DuckDB reference SQL over the same raw tables.
 
-The reference statements are written independently of the Spark operators,
+The SQL statements are written independently of the Spark operators,
 so agreement on the full tables (and on the table copy with nulls, repeated
 rows and repeated keys) checks the cleaning rules and every metric at once.
 Rows are compared as multisets; doubles are compared to nine significant
