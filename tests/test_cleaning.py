@@ -1,4 +1,8 @@
-"""Cleaning rules on small hand-built sheet rows, odd values included."""
+"""Cleaning rules on small hand-built sheet rows, odd values included.
+
+Every cell value in this module is made up for the tests, the deliberately
+malformed dates, amounts, clock times and names included.
+"""
 
 from __future__ import annotations
 

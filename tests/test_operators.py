@@ -1,8 +1,8 @@
 """Operators on a small hand-checked order table with as-of date 2025-03-31.
 
-The table is already clean; expected values were worked out by hand.  It
-has a null customer, a null order ID, a null COGS and a null delivery cost,
-and an order dated after the as-of date.
+The table is made up for the tests and already clean; expected values were
+worked out by hand.  It has a null customer, a null order ID, a null COGS
+and a null delivery cost, and an order dated after the as-of date.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Streaming jobs on small made-up arrivals, with stops and restarts."""
+"""Streaming jobs on small arrivals made up for the tests, with stops and restarts."""
 
 from __future__ import annotations
 
