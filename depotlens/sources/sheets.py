@@ -36,24 +36,28 @@ def spread(df: DataFrame, key: str = "sheet_row", checkpoint: bool = False) -> D
     """Spread a scan that yields fewer splits than the session has cores.
 
     A sheet exported as one file with a single Parquet row group cannot be
-    split, so all cleaning would run in one task.  The rows are spread by
-    ranges of the unique ``key``: sheet rows are in entry order, so each task
-    holds a run of consecutive dates and writes few month partitions, and
-    the ranges are the same on a retry.  A large table already has at least
-    one split per core and is returned unchanged, with no shuffle.
-
-    With ``checkpoint`` (for jobs that read every column, such as
-    ingestion) the spread rows are checkpointed in the session's checkpoint
-    folder, when it has one: Catalyst would otherwise push the cleaning
-    filters below the spread, back into the single scan task.  Queries leave
-    it off so that column pruning still reaches the scan.
+    split, so all cleaning would run in one task.  A large table already has
+    at least one split per core and is returned unchanged, with no shuffle.
+
+    For queries the rows are spread by a hash of the unique ``key``, which
+    needs no sampling pass and keeps column pruning down to the scan.  With
+    ``checkpoint`` (for jobs that read every column and write month
+    partitions, such as ingestion) they are spread by ranges of ``key``
+    instead: sheet rows are in entry order, so each task holds a run of
+    consecutive dates and writes few month partitions.  The spread rows are
+    then checkpointed in the session's checkpoint folder, when it has one,
+    because Catalyst would otherwise push the cleaning filters below the
+    spread, back into the single scan task.  Both spreads are the same on a
+    retry.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
+    if not checkpoint:
+        return df.repartition(cores, key)
     spread_rows = df.repartitionByRange(cores, key)
-    if checkpoint and spark.sparkContext.getCheckpointDir():
+    if spark.sparkContext.getCheckpointDir():
         return spread_rows.checkpoint()
     return spread_rows
 
