@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,17 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder for tables this library writes on its own.
 
     That is the session's checkpoint folder (``spark.checkpoint.dir``, or the
-    one set with ``setCheckpointDir``), which a cluster places on shared
-    storage; without one, the SQL warehouse folder.
+    one set with ``setCheckpointDir``), which a cluster places on storage that
+    all its machines share.  A session in local mode without one gets a new
+    temporary folder; on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="depotlens-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
