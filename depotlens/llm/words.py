@@ -7,7 +7,7 @@ a batch; one text is never divided.  All hashes have 64 bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -60,10 +60,12 @@ class Block:
 
     Text ``i`` (row ``first + i`` of the batch) has the words
     ``bounds[i]:bounds[i + 1]``; word ``j`` has the bytes
-    ``data[start[j]:stop[j]]`` and the hash ``words[j]``.
+    ``data[start[j]:stop[j]]`` and the hash ``words[j]``.  ``raw`` holds the
+    bytes before lower-casing.
     """
 
     first: int
+    raw: np.ndarray
     data: np.ndarray
     start: np.ndarray
     stop: np.ndarray
@@ -102,18 +104,28 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), offsets
 
 
-def blocks(column: pa.Array, lower: bool = False) -> Iterator[Block]:
-    """The texts of a string column in blocks; null counts as empty, ``lower`` lower-cases A-Z."""
+def _not_space(data: np.ndarray) -> np.ndarray:
+    return ~_space[data]
+
+
+def blocks(
+    column: pa.Array,
+    lower: bool = False,
+    in_word: Callable[[np.ndarray], np.ndarray] = _not_space,
+) -> Iterator[Block]:
+    """The texts of a string column in blocks; null counts as empty.
+
+    ``lower`` lower-cases A-Z, and ``in_word`` tells which bytes belong to words.
+    """
     everything, offsets = text_bytes(column)
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
         last = min(max(last, first + 1), len(column))
-        data = everything[offsets[first] : offsets[last]]
-        if lower:
-            data = _lower[data]
+        raw = everything[offsets[first] : offsets[last]]
+        data = _lower[raw] if lower else raw
         edges = offsets[first : last + 1] - offsets[first]
-        inside = ~_space[data]
+        inside = in_word(data)
         cut = np.zeros(len(data) + 1, bool)
         cut[edges] = True
         before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
@@ -121,5 +133,5 @@ def blocks(column: pa.Array, lower: bool = False) -> Iterator[Block]:
         start = np.flatnonzero(inside & (cut[:-1] | ~before))
         stop = np.flatnonzero(inside & (cut[1:] | ~after)) + 1
         words = _runs(_sums(_byte_values[data]), start, stop)
-        yield Block(first, data, start, stop, words, np.searchsorted(start, edges))
+        yield Block(first, raw, data, start, stop, words, np.searchsorted(start, edges))
         first = last
