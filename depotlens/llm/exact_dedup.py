@@ -79,6 +79,20 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     )
 
 
+def distinct_texts(docs: DataFrame, index: DigestIndex) -> DataFrame:
+    """The rows of ``docs`` that stay by ``deduplicate``, with all their columns.
+
+    Of rows that repeat both text and ``doc_id`` one stays.
+    """
+    decided = deduplicate(docs, index).where("kept")
+    key = ["digest", "id", "unnamed"]
+    id_key = [F.coalesce("doc_id", F.lit(0)).alias("id"), F.isnull("doc_id").alias("unnamed")]
+    kept = stored(decided.select(F.col("text_sha256").alias("digest"), *id_key).distinct(), "kept-rows")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = docs.select(F.sha2(text, 256).alias("digest"), *id_key, F.struct("*").alias("row"))
+    return rows.join(kept, key).dropDuplicates(key).select("row.*")
+
+
 def new_index(spark: SparkSession) -> DigestIndex:
     """An empty index in the session's shared storage."""
     name = f"text_digests_{uuid.uuid4().hex}"
