@@ -7,11 +7,12 @@ linked sets share a shingle among their first few, their prefixes, so only
 those are joined, and documents with the same prefix and set size go through
 the join as one group.  Group pairs whose matches within the prefixes rule
 out a link are dropped; the others are expanded to their members, whose whole
-sets are compared.
+sets are compared.  A sketch of each whole set, which bounds how much two sets
+can share, keeps most pairs of merely similar documents out of the join.
 
 A class of n similar documents has up to n * n links, of which n connect it.
-So each group is first compared with the first and last group that share one
-of its shingles; afterwards all remaining pairs are compared whose documents
+So each group is first compared with three of the groups that share one of its
+shingles; afterwards all remaining pairs are compared whose documents
 are not in the same class yet.  No link between different classes is missed.
 """
 
@@ -31,7 +32,11 @@ from depotlens.llm.words import Block, blocks, mix
 
 SHINGLE_WORDS = 5
 COUNTER_BITS = 20
-SIGNATURES = "doc_id bigint, n int, sid bigint, gid bigint, p int, last bigint, prefix array<bigint>"
+SKETCH_WORDS = 16
+SIGNATURES = (
+    "doc_id bigint, n int, sid bigint, gid bigint, p int, last bigint, prefix array<bigint>,"
+    " sketch array<bigint>"
+)
 
 
 def common_classes(texts: DataFrame) -> np.ndarray:
@@ -110,23 +115,28 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
         signed.where("n > 0").groupBy("gid", "sid").agg(F.min("doc_id").alias("doc_id")), "members"
     )
     groups = signed.where("n > 0").groupBy("gid").agg(
-        *[F.first(c).alias(c) for c in ("n", "p", "last", "prefix")]
+        *[F.first(c).alias(c) for c in ("n", "p", "last", "prefix")],
+        F.when(F.min("sid") == F.max("sid"), F.first("sketch")).alias("sketch"),
     )
     groups = stored(groups, "groups")
-    sizes = groups.select("gid", "n", "p", "last")
+    sizes = groups.select("gid", "n", "p", "last", "sketch")
 
     shared = Window.partitionBy("shingle")
     postings = groups.select("gid", F.explode("prefix").alias("shingle"))
-    ends = postings.select("*", F.min("gid").over(shared).alias("low"), F.max("gid").over(shared).alias("high"))
+    shuffled = shared.orderBy(F.xxhash64("shingle", "gid"), "gid")
+    ends = postings.select(
+        "*", F.min("gid").over(shared).alias("low"), F.max("gid").over(shared).alias("high"),
+        F.lead("gid").over(shuffled).alias("next"),
+    )
     postings = stored(ends.where("low < high"), "postings")
 
     def compare(pairs: DataFrame) -> DataFrame:
         return _linked(pairs, rows, classes, similarity)
 
-    # Every group with the first and the last group that share a shingle with it.
-    outer = postings.select("gid", F.explode(F.array("low", "high")).alias("hub")).where("gid <> hub")
-    pairs = outer.select(F.least("gid", "hub").alias("a"), F.greatest("gid", "hub").alias("b"))
-    pairs = _possible(pairs, sizes, similarity)
+    # For every shingle, a group with the first, the last and some other group that share it.
+    outer = postings.select("gid", F.explode(F.array("low", "high", "next")).alias("other")).where("gid <> other")
+    pairs = outer.select(F.least("gid", "other").alias("a"), F.greatest("gid", "other").alias("b")).distinct()
+    pairs = _may_share(pairs, sizes, similarity)
     heads = members.groupBy("gid").agg(F.min("sid").alias("head"))
     head_a, head_b = heads.toDF("a", "a_head"), heads.toDF("b", "b_head")
     across = pairs.join(head_a, "a").join(head_b, "b").select(F.col("a_head").alias("a"), F.col("b_head").alias("b"))
@@ -192,8 +202,36 @@ def _signatures(block: Block, ids: pa.Array, classes: np.ndarray, similarity: in
         ids.slice(block.first, texts), pa.array(n, pa.int32()), pa.array(sid), pa.array(gid),
         pa.array(p, pa.int32()), pa.array(last),
         pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(prefix.view(np.int64))),
+        pa.ListArray.from_arrays(
+            pa.array(np.arange(texts + 1, dtype=np.int32) * SKETCH_WORDS),
+            pa.array(_sketches(rank, text, texts).ravel()),
+        ),
     ]
-    return pa.RecordBatch.from_arrays(arrays, ["doc_id", "n", "sid", "gid", "p", "last", "prefix"])
+    return pa.RecordBatch.from_arrays(arrays, ["doc_id", "n", "sid", "gid", "p", "last", "prefix", "sketch"])
+
+
+def _sketches(rank: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """For every text, which of ``64 * SKETCH_WORDS`` hash ranges its shingles fall in, as bits."""
+    filled = np.zeros((texts, 64 * SKETCH_WORDS), np.uint8)
+    filled[text, mix(rank) % np.uint64(filled.shape[1])] = 1
+    return np.packbits(filled, 1).view(np.int64)
+
+
+def _may_share(pairs: DataFrame, sizes: DataFrame, similarity: int) -> DataFrame:
+    """The pairs of groups whose sketches allow a link.
+
+    A range that only one set has shingles in holds a shingle that the other
+    lacks.  Groups of several sets have no sketch and are always let through.
+    """
+    a, b = (sizes.select(F.col("gid").alias(x), F.struct("n", "sketch").alias(f"{x}_set")) for x in "ab")
+
+    def shared(x: str, y: str) -> str:
+        only = [f"bit_count({x}_set.sketch[{k}] & ~{y}_set.sketch[{k}])" for k in range(SKETCH_WORDS)]
+        return f"{x}_set.n - ({' + '.join(only)})"
+
+    most = f"least({shared('a', 'b')}, {shared('b', 'a')})"
+    enough = f"coalesce({most} * {100 + similarity} >= (a_set.n + b_set.n) * {similarity}, true)"
+    return pairs.join(a, "a").join(b, "b").where(enough).select("a", "b")
 
 
 def _possible(pairs: DataFrame, sizes: DataFrame, similarity: int) -> DataFrame:
@@ -204,11 +242,12 @@ def _possible(pairs: DataFrame, sizes: DataFrame, similarity: int) -> DataFrame:
     the overlap is at most their number plus the rest of that prefix's set.
     """
     matches = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("matches"))
-    a, b = sizes.toDF("a", "a_n", "a_p", "a_last"), sizes.toDF("b", "b_n", "b_p", "b_last")
+    ends = sizes.select("gid", "n", "p", "last")
+    a, b = ends.toDF("a", "a_n", "a_p", "a_last"), ends.toDF("b", "b_n", "b_p", "b_last")
     rest = F.when(F.col("a_last") <= F.col("b_last"), F.expr("a_n - a_p")).otherwise(F.expr("b_n - b_p"))
     most = F.least(F.col("matches") + rest, "a_n", "b_n")
     enough = most * (100 + similarity) >= (F.col("a_n") + F.col("b_n")) * similarity
-    return matches.join(a, "a").join(b, "b").where(enough).select("a", "b")
+    return _may_share(matches.join(a, "a").join(b, "b").where(enough).select("a", "b"), sizes, similarity)
 
 
 def _linked(pairs: DataFrame, rows: DataFrame, classes, similarity: int) -> DataFrame:
