@@ -1,8 +1,9 @@
 """Command line: ingest the sheets, store the reports, show a view or run a stream.
 
-    python -m depotlens ingest  --tables DIR --out DIR
+    python -m depotlens ingest  --tables DIR --out DIR [--tasks N]
     python -m depotlens reports --out DIR [--as-of 2025-11-20]
     python -m depotlens view NAME --out DIR [--as-of 2025-11-20] [--rows 20]
+                           [--months March ...] [--products 'Petrol (Pms)' ...] [--save DIR]
     python -m depotlens stream-orders --landing DIR --tables DIR --out DIR [--once]
 
 ``--tables`` is a folder of raw sheet tables (``order_entries``,
@@ -14,6 +15,7 @@ plain Python, a local one.
 from __future__ import annotations
 
 import argparse
+import calendar
 import inspect
 
 from pyspark.sql import SparkSession
@@ -21,6 +23,7 @@ from pyspark.sql import SparkSession
 from depotlens.functions.periods import DEFAULT_AS_OF, to_date
 from depotlens.operators import breakdowns, customers, filters, insights, operations, reviews, sales
 from depotlens.plans import inputs, jobs
+from depotlens.sources.sinks import write_report
 from depotlens.streaming import orders as order_streams
 
 VIEW_MODULES = [sales, breakdowns, customers, operations, insights, reviews, filters]
@@ -58,6 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     p_ingest = sub.add_parser("ingest", help="clean the raw sheets into stored tables")
     p_ingest.add_argument("--tables", required=True)
     p_ingest.add_argument("--out", required=True)
+    p_ingest.add_argument("--tasks", type=int, help="spread a sheet that can't be split over so many tasks")
     p_reports = sub.add_parser("reports", help="store the sales tracker, KPI history and outreach lists")
     p_reports.add_argument("--out", required=True)
     p_reports.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat())
@@ -66,6 +70,10 @@ def main(argv: list[str] | None = None) -> None:
     p_view.add_argument("--out", required=True)
     p_view.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat())
     p_view.add_argument("--rows", type=int, default=20)
+    p_view.add_argument("--months", nargs="*", help="only orders of these months, such as March")
+    p_view.add_argument("--products", nargs="*", help="only orders of these products")
+    p_view.add_argument("--save", help="write the whole view to this folder instead of showing it")
+    p_view.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     p_stream = sub.add_parser("stream-orders", help="clean order rows as files arrive")
     p_stream.add_argument("--landing", required=True)
     p_stream.add_argument("--tables", required=True)
@@ -77,7 +85,7 @@ def main(argv: list[str] | None = None) -> None:
     out = args.out.rstrip("/")
     if args.command == "ingest":
         jobs.ingest_orders(
-            inputs.raw_orders(spark, args.tables, checkpoint=True),
+            inputs.raw_orders(spark, args.tables, args.tasks),
             inputs.rider_aliases(spark, args.tables),
             f"{out}/orders",
             f"{out}/rejected_orders",
@@ -89,13 +97,13 @@ def main(argv: list[str] | None = None) -> None:
             spark,
             args.landing,
             inputs.rider_aliases(spark, args.tables),
-            f"{out}/orders",
+            f"{out}/orders_stream",
             f"{out}/checkpoints/orders",
             available_now=args.once,
         )
         query.awaitTermination()
         return
-    o = jobs.read_cleaned_orders(spark, f"{out}/orders")
+    o = jobs.read_cleaned_orders(spark, f"{out}/orders", f"{out}/orders_stream")
     t = spark.read.parquet(f"{out}/targets")
     as_of = to_date(args.as_of)
     if args.command == "reports":
@@ -103,7 +111,14 @@ def main(argv: list[str] | None = None) -> None:
         jobs.write_kpi_history(o, f"{out}/reports/kpi_history", as_of.replace(month=1, day=1), as_of)
         jobs.write_outreach_lists(o, f"{out}/reports/outreach", as_of)
         return
-    _call(_views()[args.name], o, t, as_of).show(args.rows, truncate=False)
+    if args.months is not None or args.products is not None:
+        months = args.months and [list(calendar.month_name).index(m.capitalize()) for m in args.months]
+        o = filters.filter_orders(o, months, args.products)
+    view = _call(_views()[args.name], o, t, as_of)
+    if args.save:
+        write_report(view, args.save, args.format)
+    else:
+        view.show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

@@ -56,7 +56,7 @@ _RUN_MARK = "\u0001 "
 # Maximal runs of letters, and the runs in between.
 _LETTER_RUNS = r"\p{L}+|\P{L}+"
 # A plain decimal number: optional sign, digits, optional fraction and exponent.
-_PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def col_or(c: Column | str) -> Column:
@@ -131,7 +131,7 @@ def parse_sheet_date(c: Column | str) -> Column:
 
 # A 12-hour clock: h:m:s, white space, then AM or PM in any case.  Inner runs
 # of white space count as one space, so any run is allowed before AM/PM.
-_CLOCK = r"(?U)^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\s+[AaPp][Mm]$"
+_CLOCK = r"(?U)^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\s+[AaPp][Mm]\z"
 
 
 def parse_clock(c: Column | str) -> Column:
@@ -154,8 +154,8 @@ def parse_clock(c: Column | str) -> Column:
 
 
 def sum0(c: Column | str) -> Column:
-    """Sum with null treated as 0, and 0 over no rows."""
-    return F.coalesce(F.sum(col_or(c)), F.lit(0).cast(TOTAL))
+    """Sum of money with null treated as 0, and 0 over no rows."""
+    return F.coalesce(F.sum(col_or(c)), F.lit(0)).cast(TOTAL)
 
 
 def as_double(c: Column | str) -> Column:

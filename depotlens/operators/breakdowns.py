@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlens.functions.expressions import month_label, pct, pct_round1, ratio, share, sum0
+from depotlens.functions.expressions import TOTAL, month_label, pct, pct_round1, ratio, share, sum0
 
 # Sheet weekday abbreviations and their full English names, Sunday first.
 WEEKDAY_NAMES = {
@@ -80,7 +80,7 @@ def revenue_summary(o: DataFrame) -> DataFrame:
         "profit",
         pct("profit", "revenue").alias("profit_margin"),
         "delivery_fee",
-        (F.col("delivery_fee") - F.col("delivery_cost")).alias("delivery_profit"),
+        (F.col("delivery_fee") - F.col("delivery_cost")).cast(TOTAL).alias("delivery_profit"),
     )
 
 

@@ -1,10 +1,8 @@
 """Cleaning of the raw order and target sheets into typed tables.
 
 Every step is a ``DataFrame -> DataFrame`` projection or filter, so the whole
-pipeline is one narrow stage: no shuffle, and Catalyst prunes the columns a
-downstream query does not read.  The rider-alias lookup is a literal map in
-the projection when the alias table is within ``ALIAS_MAP_LIMIT`` rows
-(checked by fetching at most that many plus one), and a join otherwise.
+pipeline is one narrow stage around the join with the small table of rider
+aliases, and Catalyst prunes the columns a downstream query does not read.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.functions.expressions import (
+    AMOUNT,
     clean_text,
     parse_amount,
     parse_clock,
@@ -83,35 +82,16 @@ def normalize_text(raw: DataFrame) -> DataFrame:
     return raw.select(*keep, *[expr.alias(name) for name, expr in renamed.items()])
 
 
-# Largest alias table applied as a literal map; beyond it the lookup is a join.
-ALIAS_MAP_LIMIT = 256
-
-
 def apply_aliases(df: DataFrame, aliases: DataFrame, column: str = "rider") -> DataFrame:
     """Replace known misspellings in ``column`` by exact, case-sensitive match.
 
     ``aliases`` holds ``spelling`` and ``rider``, reduced to one name per
-    spelling so that a repeated spelling can never multiply order rows.  At
-    most ``ALIAS_MAP_LIMIT + 1`` lookup rows are fetched to check the size:
-    within the limit the lookup becomes a literal map in the projection, so
-    cleaning stays one stage with no join.  A larger table is joined; Spark
-    broadcasts it under its own size threshold, and beyond that the
-    sort-merge join's hot rider partitions are split by adaptive skew-join
-    handling.  The map is fixed when the plan is built, so a long-running
-    stream takes alias changes on restart.
+    spelling so that a repeated spelling can never multiply order rows.  Spark
+    broadcasts the lookup under its own size threshold.
     """
     lookup = aliases.groupBy("spelling").agg(F.min("rider").alias("_alias"))
-    rows = lookup.limit(ALIAS_MAP_LIMIT + 1).collect()
-    if len(rows) <= ALIAS_MAP_LIMIT:
-        if not rows:
-            return df
-        pairs = F.create_map(*[F.lit(v) for r in rows for v in (r["spelling"], r["_alias"])])
-        value = F.col(column)
-        return df.withColumn(column, F.coalesce(F.try_element_at(pairs, value), value))
     joined = df.join(lookup, df[column] == lookup["spelling"], "left")
-    return joined.withColumn(column, F.coalesce(F.col("_alias"), df[column])).drop(
-        "spelling", "_alias"
-    )
+    return joined.withColumn(column, F.coalesce(F.col("_alias"), df[column])).drop("spelling", "_alias")
 
 
 def parse_order_dates(df: DataFrame, source: str = "date_of_order") -> DataFrame:
@@ -149,8 +129,8 @@ def add_margins(df: DataFrame) -> DataFrame:
     """Per-row net revenue and profit; a null operand makes the result null."""
     return df.withColumns(
         {
-            "revenue": F.col("gmv") - F.col("cogs"),
-            "profit": F.col("gmv") - F.col("cogs") - F.col("delivery_cost"),
+            "revenue": (F.col("gmv") - F.col("cogs")).cast(AMOUNT),
+            "profit": (F.col("gmv") - F.col("cogs") - F.col("delivery_cost")).cast(AMOUNT),
         }
     )
 

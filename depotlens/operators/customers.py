@@ -61,7 +61,7 @@ def customer_groups(o: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataF
         sum0("revenue").alias("revenue"),
         sum0("gmv").alias("gmv"),
         sum0("profit").alias("profit"),
-        F.avg(F.col("gmv").cast("double")).alias("avg_order_value"),
+        F.try_divide(sum0("gmv").cast("double"), F.count("gmv")).alias("avg_order_value"),
         sum0("quantity").alias("volume"),
         F.mode("area", deterministic=True).alias("primary_area"),
     )

@@ -26,8 +26,9 @@ def money_label(value: Column | str, symbol: str = NAIRA) -> Column:
     is half to even on the exact value, so 999,999 gives ``₦1000.00K``.
     """
     v = col_or(value).cast("decimal(38,4)")
-    millions = _round_even(v / 1000000, 2).cast("string")
-    thousands = _round_even(v / 1000, 2).cast("string")
+    # Rounded before the division, which keeps few decimals.
+    millions = (_round_even(v, -4) / 1000000).cast("decimal(38,2)").cast("string")
+    thousands = (_round_even(v, -1) / 1000).cast("decimal(38,2)").cast("string")
     whole = F.format_number(_round_even(v, 0).cast("double"), 0)
     text = (
         F.when(v.isNull() | (v == 0), F.lit("0"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.functions.expressions import count_if, mean_minutes_round1, pct, sum0
+from depotlens.functions.expressions import TOTAL, count_if, mean_minutes_round1, pct, sum0
 from depotlens.operators.breakdowns import count_orders_by
 
 ON_TIME_LIMIT_MINS = 10
@@ -149,7 +149,7 @@ def delivery_subsidy(o: DataFrame) -> DataFrame:
         F.when(F.col("rows") > 0, F.lit(100.0) * F.col("free") / F.col("rows")).alias("free_pct"),
         "delivery_fee",
         "delivery_cost",
-        profit.alias("delivery_profit"),
+        profit.cast(TOTAL).alias("delivery_profit"),
         pct(profit, "delivery_cost").alias("delivery_profit_pct"),
     )
 

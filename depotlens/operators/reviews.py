@@ -20,8 +20,10 @@ def distinct_estimate(c: str, lg_k: int = SKETCH_LG_K) -> Column:
     cost does not grow with the number of distinct values and partial
     sketches can also be stored and unioned later.
     """
+    # Sketches skip empty texts, so hashes are counted instead.
+    value = F.col(c)
     return F.coalesce(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).cast("double"), F.lit(0.0)
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), lg_k)).cast("double"), F.lit(0.0)
     )
 
 

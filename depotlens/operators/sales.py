@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlens.functions.expressions import change, count_if, month_label, pct, sum0
+from depotlens.functions.expressions import TOTAL, change, count_if, month_label, pct, sum0
 from depotlens.functions.periods import (
     DEFAULT_AS_OF,
     KPI_PERIODS,
@@ -44,7 +44,7 @@ def _period_measures(name: str, span: Span) -> list:
         sum0(within("revenue")).alias(f"{name}__revenue"),
         count_if(inside).alias(f"{name}__orders"),
         sum0(within("profit")).alias(f"{name}__profit"),
-        (sum0(within("cogs")) + sum0(within("delivery_cost"))).alias(f"{name}__break_even"),
+        (sum0(within("cogs")) + sum0(within("delivery_cost"))).cast(TOTAL).alias(f"{name}__break_even"),
     ]
 
 
@@ -271,14 +271,14 @@ def daily_kpi_backfill(
     first = min(s - dt.timedelta(days=1), s - dt.timedelta(days=s.weekday()), s.replace(month=1, day=1))
     spark = o.sparkSession
     daily = (
-        o.where(F.col("order_date").between(F.lit(first), F.lit(e)))
+        o.where(F.col("year").between(first.year, e.year) & F.col("order_date").between(F.lit(first), F.lit(e)))
         .groupBy("order_date")
         .agg(
             sum0("gmv").alias("gmv"),
             sum0("revenue").alias("revenue"),
             F.count(F.lit(1)).alias("orders"),
             sum0("profit").alias("profit"),
-            (sum0("cogs") + sum0("delivery_cost")).alias("break_even"),
+            (sum0("cogs") + sum0("delivery_cost")).cast(TOTAL).alias("break_even"),
         )
     )
     calendar = spark.range(1).select(
@@ -304,7 +304,7 @@ def daily_kpi_backfill(
     for name, w in running.items():
         frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         for c in KPI_MEASURES:
-            cols[f"{name}__{c}"] = F.sum(c).over(frame)
+            cols[f"{name}__{c}"] = F.sum(c).over(frame).cast("long" if c == "orders" else TOTAL)
     cards = days.select("order_date", *[v.alias(k) for k, v in cols.items()])
     # Yesterday's card is the previous calendar day's totals: an equi-join on
     # the shifted date rather than a window across the whole calendar.

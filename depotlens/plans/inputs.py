@@ -27,9 +27,9 @@ TARGET_EXPORTS = "target_exports"
 RIDER_ALIASES = "rider_aliases"
 
 
-def raw_orders(spark: SparkSession, folder: str, checkpoint: bool = False) -> DataFrame:
-    """The raw orders sheet; ``checkpoint`` as in ``sources.sheets.spread``."""
-    return read_order_entries(spark, table_path(folder, ORDER_ENTRIES), checkpoint)
+def raw_orders(spark: SparkSession, folder: str, tasks: int | None = None) -> DataFrame:
+    """The raw orders sheet; ``tasks`` as in ``sources.sheets.read_order_entries``."""
+    return read_order_entries(spark, table_path(folder, ORDER_ENTRIES), tasks)
 
 
 def rider_aliases(spark: SparkSession, folder: str) -> DataFrame:

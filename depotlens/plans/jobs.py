@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +32,8 @@ def ingest_orders(
     Rows whose date does not parse or whose payment is not above zero are
     written beside it with the reason, when ``rejected_path`` is given.
     Cleaning is a narrow stage, so each task writes the month partitions of
-    its own rows.  Both outputs derive from ``raw``: read it with
-    ``checkpoint=True`` when the sheet is a single small file, so that it is
-    spread and materialized once; a large table is scanned once per output
+    its own rows.  Both outputs derive from ``raw``, which is scanned once per
+    output; read a sheet that can't be split with ``tasks``
     (the rejected rows read only the three raw columns they show).
     """
     write_table(clean_orders(raw, aliases), orders_path, ["year", "month"])
@@ -46,15 +46,27 @@ def ingest_targets(raw: DataFrame, targets_path: str) -> None:
     write_table(clean_targets(raw), targets_path)
 
 
-def read_cleaned_orders(spark: SparkSession, path: str) -> DataFrame:
-    """The stored cleaned orders, in the column order of ``clean_orders``."""
-    return spark.read.parquet(path).select(*ORDER_COLUMNS)
+def read_cleaned_orders(spark: SparkSession, path: str, stream_path: str | None = None) -> DataFrame:
+    """The stored cleaned orders, in the column order of ``clean_orders``.
+
+    ``stream_path`` is the table that streaming ingestion appends to; it may
+    not exist yet.  The two are kept apart because a table written by a
+    stream lists its own files, and readers see no others.
+    """
+    stored = spark.read.parquet(path).select(*ORDER_COLUMNS)
+    if stream_path is None:
+        return stored
+    try:
+        arrived = spark.read.parquet(stream_path)
+    except AnalysisException:
+        return stored
+    return stored.unionByName(arrived.select(*ORDER_COLUMNS))
 
 
 def ingest_orders_run(spark: SparkSession, folder: str) -> DataFrame:
     root = new_location(spark, "ingest")
     ingest_orders(
-        inputs.raw_orders(spark, folder, checkpoint=True),
+        inputs.raw_orders(spark, folder),
         inputs.rider_aliases(spark, folder),
         f"{root}/orders",
         f"{root}/rejected",
@@ -65,7 +77,7 @@ def ingest_orders_run(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_order_rows_run(spark: SparkSession, folder: str) -> DataFrame:
     root = new_location(spark, "ingest")
     ingest_orders(
-        inputs.raw_orders(spark, folder, checkpoint=True),
+        inputs.raw_orders(spark, folder),
         inputs.rider_aliases(spark, folder),
         f"{root}/orders",
         f"{root}/rejected",

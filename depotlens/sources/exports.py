@@ -20,17 +20,18 @@ from pyspark.sql import functions as F
 from depotlens.functions.expressions import null_token, strip_space
 from depotlens.sources.schemas import TARGET_HEADERS
 
-# A record: quoted runs or other non-line-break characters, then a line end.
-# Possessive quantifiers keep the match linear even for very long fields.
-_RECORD = r'(?:"(?:[^"]++|"")*+(?:"|$)|[^"\r\n]++)*+(?:\r\n|\n|\r|$)'
-# A field: a comma, then a quoted text or an unquoted run.  Records get a
-# leading comma, so that every match is non-empty and no field is skipped.
-_FIELD = r',("(?:[^"]++|"")*+"?|[^,"]*+)'
+# A field: a quoted text and what may follow it up to the comma, or plain text.
+# A quote opens a text only at the start of a field.  Possessive quantifiers
+# keep the match linear even for very long fields.
+_CELL = r'(?:"(?:[^"]++|"")*+"?[^,\n]*+|[^,\n]*+)'
+_RECORD = rf"{_CELL}(?:,{_CELL})*+(?:\n|\z)"
+# Records get a leading comma, so that every match is non-empty and no field is skipped.
+_FIELD = rf",({_CELL})"
 
 
 def _unquote(field):
     quoted = F.startswith(field, F.lit('"'))
-    inner = F.regexp_replace(F.regexp_replace(field, r'^"|"$', ""), '""', '"')
+    inner = F.regexp_replace(F.regexp_replace(field, r'^"|"\z', ""), '""', '"')
     return F.when(quoted, inner).otherwise(field)
 
 
@@ -47,7 +48,7 @@ def parse_csv_records(files: DataFrame, key: str = "export_id", body: str = "bod
     """
     lines = F.transform(
         F.regexp_extract_all(F.col(body), F.lit(_RECORD), 0),
-        lambda r: F.regexp_replace(r, r"(\r\n|\n|\r)$", ""),
+        lambda r: F.regexp_replace(r, r"\r?\n\z", ""),
     )
     non_empty = F.filter(lines, lambda r: r != "")
     staged = files.select(F.col(key), non_empty.alias("records"))

@@ -32,43 +32,26 @@ def _null_tokens(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select("sheet_row", *[null_token(c).alias(c) for c in columns])
 
 
-def spread(df: DataFrame, key: str = "sheet_row", checkpoint: bool = False) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    A sheet exported as one file with a single Parquet row group cannot be
-    split, so all cleaning would run in one task.  A large table already has
-    at least one split per core and is returned unchanged, with no shuffle.
-
-    For queries the rows are spread by a hash of the unique ``key``, which
-    needs no sampling pass and keeps column pruning down to the scan.  With
-    ``checkpoint`` (for jobs that read every column and write month
-    partitions, such as ingestion) they are spread by ranges of ``key``
-    instead: sheet rows are in entry order, so each task holds a run of
-    consecutive dates and writes few month partitions.  The spread rows are
-    then checkpointed in the session's checkpoint folder, when it has one,
-    because Catalyst would otherwise push the cleaning filters below the
-    spread, back into the single scan task.  Both spreads are the same on a
-    retry.
+def spread(df: DataFrame, tasks: int, key: str = "sheet_row") -> DataFrame:
+    """``df`` in ``tasks`` ranges of ``key``, kept in the session's checkpoint folder if it has one.
+
+    For ingestion of a sheet that was exported as one file with one Parquet
+    row group: the scan has a single task then, and Catalyst would push the
+    cleaning filters back into it without the checkpoint.  Sheet rows are in
+    entry order, so each range holds consecutive dates and writes few month
+    partitions.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    if not checkpoint:
-        return df.repartition(cores, key)
-    spread_rows = df.repartitionByRange(cores, key)
-    if spark.sparkContext.getCheckpointDir():
-        return spread_rows.checkpoint()
-    return spread_rows
-
-
-def read_order_entries(spark: SparkSession, path: str, checkpoint: bool = False) -> DataFrame:
+    ranges = df.repartitionByRange(tasks, key)
+    return ranges.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else ranges
+
+
+def read_order_entries(spark: SparkSession, path: str, tasks: int | None = None) -> DataFrame:
     """The orders sheet as a Parquet table of texts, null tokens made null.
 
-    ``checkpoint`` is passed to ``spread``.
+    The rows stay in the scan's splits unless ``tasks`` asks for ``spread``.
     """
-    raw = spread(spark.read.schema(ORDER_ENTRIES_SCHEMA).parquet(path), checkpoint=checkpoint)
-    return _null_tokens(raw, ORDER_TEXT_COLUMNS)
+    raw = spark.read.schema(ORDER_ENTRIES_SCHEMA).parquet(path)
+    return _null_tokens(spread(raw, tasks) if tasks else raw, ORDER_TEXT_COLUMNS)
 
 
 def read_target_entries(spark: SparkSession, path: str) -> DataFrame:
@@ -105,7 +88,8 @@ def _read_sheet_csv(
     """A sheet exported as CSV files, columns bound by their trimmed header names.
 
     Blank and ``Unnamed`` columns are dropped and headers trimmed; headers
-    that are absent become typed nulls.  ``sheet_row`` is a stable row
+    that are absent become typed nulls.  All files of a folder must have the
+    same headers in the same order; others fail the read.  ``sheet_row`` is a stable row
     number within the scan (no shuffle), not the sheet's own line number.
     """
     reader = (
@@ -114,6 +98,7 @@ def _read_sheet_csv(
         .option("multiLine", multi_line)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("enforceSchema", False)
     )
     raw = strip_headers(drop_unnamed_columns(reader.csv(path)))
     present = {}

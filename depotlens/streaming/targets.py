@@ -55,9 +55,13 @@ def snapshot_of(exports: DataFrame) -> DataFrame:
     return cleaned.join(top.select("export_id", "exported_at"), "export_id")
 
 
+def _version_path(dest: str) -> str:
+    return f"{dest.rstrip('/')}_version"
+
+
 def _stored_version(spark: SparkSession, dest: str):
     try:
-        row = spark.read.parquet(dest).select("exported_at", "export_id").limit(1).collect()
+        row = spark.read.parquet(_version_path(dest)).collect()
     except AnalysisException:
         return None
     return (row[0]["exported_at"], row[0]["export_id"]) if row else None
@@ -78,6 +82,9 @@ def apply_exports(spark: SparkSession, exports: DataFrame, dest: str) -> bool:
         return False
     chosen = exports.where(F.col("export_id") == F.lit(candidate[1]))
     snapshot_of(chosen).write.mode("overwrite").parquet(dest)
+    # Kept apart from the rows, because an export can be without any.
+    version = chosen.select("exported_at", "export_id").distinct()
+    version.write.mode("overwrite").parquet(_version_path(dest))
     return True
 
 

@@ -147,12 +147,20 @@ def test_title_case_text_holding_the_marker_character(spark):
     assert _one_column(spark, values, clean_text) == ["Ab\u0001 Cd", "\u0001X-Y"]
 
 
-def test_large_alias_tables_are_joined(spark):
-    from depotlens.operators import cleaning
-
-    # Made-up spellings, more than the literal-map limit.
-    n = cleaning.ALIAS_MAP_LIMIT + 5
-    aliases = spark.createDataFrame([(f"R{i}", f"Rider {i}") for i in range(n)], "spelling string, rider string")
+def test_aliases_match_exactly(spark):
+    # Made-up spellings.
+    aliases = spark.createDataFrame([("R3", "Rider 3"), ("R4", "Rider 4")], "spelling string, rider string")
     df = spark.createDataFrame([("R3",), ("r3",), (None,)], "rider string")
     got = sorted((r[0] for r in apply_aliases(df, aliases).collect()), key=str)
     assert got == sorted(["Rider 3", "r3", None], key=str)
+
+
+def test_line_break_after_an_amount_or_clock_is_not_plain(spark):
+    # Deliberately corrupted cells.
+    assert _one_column(spark, ["1300", "1300\n"], parse_amount) == [Decimal("1300"), None]
+    assert _one_column(spark, ["9:05:00 PM", "9:05:00 PM\n"], parse_clock) == [75900, None]
+
+
+def test_money_labels_round_once_on_the_exact_value(spark):
+    df = spark.sql("select * from values (1005.0001BD), (1005.0000BD), (999999BD), (1255000BD) t(v)")
+    assert [r[0] for r in df.select(money_label("v")).collect()] == ["₦1.01K", "₦1.00K", "₦1000.00K", "₦1.26M"]

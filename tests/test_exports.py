@@ -10,7 +10,7 @@ import os
 import pyarrow.parquet as pq
 
 from depotlens.functions.expressions import NULL_TOKENS
-from depotlens.sources.exports import read_target_exports
+from depotlens.sources.exports import parse_csv_records, read_target_exports
 from depotlens.sources.schemas import TARGET_HEADERS
 
 from conftest import data_dir
@@ -69,3 +69,13 @@ def test_empty_and_header_only_exports_give_no_records(spark):
     # Made-up bodies: an empty file and a file with only its header and blank lines.
     got = _spark_records(spark, ["", "Period,Period Type\n\n\n", BODIES[1]])
     assert set(got) == {2}
+
+
+def test_stray_quotes_and_carriage_returns_keep_records_apart(spark):
+    # A made-up export: a quote within a plain field, and a carriage return within another.
+    body = 'Period,Notes\n2025-01-01,12" hose\n2025-01-02,a\rb\r\n2025-01-03,"x, ""y"""\n'
+    files = spark.createDataFrame([(1, body)], "export_id bigint, body string")
+    rows = parse_csv_records(files).orderBy("record").collect()
+    assert [list(r.fields) for r in rows] == [
+        ["2025-01-01", '12" hose'], ["2025-01-02", "a\rb"], ["2025-01-03", 'x, "y"'],
+    ]

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from depotlens.operators.cleaning import clean_orders
+from depotlens.plans import inputs, jobs
 from depotlens.sources.schemas import ORDER_ENTRIES_SCHEMA, ORDER_TEXT_COLUMNS
 from depotlens.streaming import orders as order_streams
 from depotlens.streaming import targets as target_streams
@@ -86,3 +87,29 @@ def test_targets_snapshot_keeps_newest_export(spark):
         (3, 2, dt.date(2025, 1, 2)),
     ]
     assert [g is None for *_, g in got] == [False, True]
+
+
+def test_newest_export_without_records_stays_newest(spark, tmp_path):
+    # Made-up exports: the newest has a header only, and an older one arrives after it.
+    dest = str(tmp_path / "targets")
+    schema = "export_id bigint, exported_at timestamp_ntz, file_name string, body string"
+    newest = spark.createDataFrame([(2, dt.datetime(2025, 2, 1), "b", "Period,Period Type\n")], schema)
+    older = spark.createDataFrame([(1, dt.datetime(2025, 1, 1), "a", "Period,Period Type\n2025-01-01,Daily\n")], schema)
+    assert target_streams.apply_exports(spark, newest, dest)
+    assert not target_streams.apply_exports(spark, older, dest)
+    assert target_streams.read_snapshot(spark, dest).count() == 0
+
+
+def test_orders_from_a_stream_are_read_beside_stored_ones(spark, tmp_path, small_tables):
+    raw = inputs.raw_orders(spark, small_tables)
+    aliases = inputs.rider_aliases(spark, small_tables)
+    stored, stream = str(tmp_path / "orders"), str(tmp_path / "orders_stream")
+    jobs.ingest_orders(raw.where("sheet_row % 2 = 0"), aliases, stored)
+    batch = jobs.read_cleaned_orders(spark, stored, stream).count()
+    landing = str(tmp_path / "landing")
+    spark.read.parquet(f"{small_tables}/order_entries.parquet").where("sheet_row % 2 = 1").write.parquet(landing)
+    for _ in range(2):
+        order_streams.start_orders_ingest(spark, landing, aliases, stream, str(tmp_path / "ck")).awaitTermination()
+    both = jobs.read_cleaned_orders(spark, stored, stream)
+    assert both.count() == inputs.orders(spark, small_tables).count() > batch
+    assert both.select("sheet_row").distinct().count() == both.count()
