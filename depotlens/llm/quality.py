@@ -160,7 +160,7 @@ def fit(
         prior = marked.agg(F.avg("quality")).first()[0]
     good = bounded_sample(marked.where("quality = 1"), "quality", sample_docs, F.col("doc_id"))
     web = bounded_sample(docs.select("text", "doc_id", F.lit(0).alias("all")), "all", 2 * sample_docs, F.col("doc_id"))
-    found_good = _measured(docs.join(good.select("doc_id"), "doc_id"))
+    found_good = _measured(docs.join(F.broadcast(good.select("doc_id")), "doc_id"))
     found_web = _measured(web)
     if not len(found_good) or not len(found_web):
         return QualityModel(np.zeros((MEASURES, 1)), np.zeros((MEASURES, 2)), 1.0)

@@ -38,7 +38,7 @@ def bounded_sample(df: DataFrame, group: str, per_group: int, by: Column) -> Dat
 
     A fixed hash makes the sample the same on every run.  The number of rows
     varies by its square root around ``per_group``; a group with fewer rows is
-    taken whole.  ``group`` must have few values (a class or a language).
+    taken whole.  The sample's IDs are therefore few enough to broadcast.  ``group`` must have few values (a class or a language).
     """
     counts = df.where(F.col(group).isNotNull()).groupBy(group).count().collect()
     if not counts:

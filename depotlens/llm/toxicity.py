@@ -155,7 +155,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> T
     marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = bounded_sample(marked, "toxic", sample_docs, F.col("doc_id"))
     part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(4))
-    sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("part", part), "toxicity-sample")
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("part", part), "toxicity-sample")
     counts = stored(_word_counts(sample.where("part > 0")).where("toxic >= 2 or ordinary >= 2"), "toxicity-words")
     totals = counts.agg(F.sum("toxic"), F.sum("ordinary")).first()
     share = (totals[0] or 0) / max(1, totals[1] or 0)
