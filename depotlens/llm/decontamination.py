@@ -3,9 +3,10 @@
 Texts are read as templates: numbers, units after numbers, and names become
 typed placeholders, everything else is lower-cased.  Windows of template words
 are joined by hash between documents and benchmark items.  A document that
-asks an item's question with other numbers or names has the same windows; the
-values in its placeholders must then stand for the item's values one to one,
-or the likeness is a coincidence of common phrases.
+asks an item's question with other numbers or names has the same windows.  The
+new values are free: values that differ in the item may become equal, and equal
+ones may become different, as small numbers often do.  Enough literal words in
+each window keep common phrases from counting.
 """
 
 from __future__ import annotations
@@ -132,10 +133,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``items`` has the columns ``item_id`` and ``text``.  An item counts as
     leaked if at least ``MIN_WORDS`` words in a row of its template, give or
     take replaced words between, or its whole template if that is shorter,
-    recur in a document at one distance from each other, and the values in the
-    placeholders replace the item's values one to one.  An item with fewer
-    words than a window has is found only where it is the whole text.  Null
-    and empty texts match nothing; repeated rows give one result; an empty
+    recur in a document at one distance from each other, whatever the values in
+    the placeholders.  An item with fewer words than a window has is found only
+    where it is the whole text.  Null and empty texts match nothing; repeated rows give one result; an empty
     table on either side gives an empty result, and other columns are ignored.
 
     Returns a row per document and item: ``doc_id, version`` (see
@@ -161,13 +161,10 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.count_distinct("item_at").alias("n_matched"),
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
     )
-    asked_values = F.array_distinct(F.transform("pairs", lambda p: p["asked"]))
-    given_values = F.array_distinct(F.transform("pairs", lambda p: p["given"]))
-    one_to_one = (F.size("pairs") == F.size(asked_values)) & (F.size("pairs") == F.size(given_values))
     enough = F.col("n_matched") >= F.least("n_windows", F.lit(MIN_WORDS - WINDOW + 1))
     same = F.forall("pairs", lambda p: p["asked"] == p["given"])
     return (
-        aligned.where(enough & one_to_one)
+        aligned.where(enough)
         .groupBy("doc_id", "version", "item_id", "n_windows")
         .agg(F.max("n_matched").alias("n_matched"), F.bool_or(same).alias("same_values"))
     )

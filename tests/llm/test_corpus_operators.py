@@ -178,6 +178,21 @@ def test_leaks_are_found_with_other_numbers_and_names(spark, none):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_are_found_whatever_the_new_values_are(spark):
+    # Made-up benchmark questions.
+    asked = "A farmer named Alice has 12 apples and gives 5 apples to her friend before the market opens at 9 hours sharp."
+    twice = "Each of 4 boxes holds 4 red pens, so how many pens are there in all of them together?"
+    items = spark.createDataFrame([(1, asked), (2, twice)], "item_id bigint, text string")
+    rows = [
+        (1, asked.replace("12", "31").replace("5", "9")),
+        (2, asked.replace("12", "7").replace("5", "7")),
+        (3, twice.replace("4 boxes", "6 boxes").replace("4 red", "8 red")),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {(r.doc_id, r.item_id): r.same_values for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {(1, 1): False, (2, 1): False, (3, 2): False}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts in two invented languages; some hold invented insults, some are junk."""
