@@ -1,8 +1,10 @@
 """Benchmark decontamination that also finds re-parameterised questions.
 
 Texts are read as templates: numbers, units after numbers, and names become
-typed placeholders, everything else is lower-cased.  Windows of template words
-are joined by hash between documents and benchmark items.  A document that
+typed placeholders, and letter case does not count elsewhere.  Windows of template
+words are joined by hash between documents and benchmark items.  Names are told
+by their capitals, so each window also takes part with its names as plain words,
+which are the same in any letter case.  A document that
 asks an item's question with other numbers or names has the same windows.  The
 new values are free: values that differ in the item may become equal, and equal
 ones may become different, as small numbers often do.  Enough literal words in
@@ -12,6 +14,7 @@ each window keep common phrases from counting.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +38,10 @@ UNITS = (
 ).split()
 
 LITERAL, NUMBER, UNIT, NAME = range(4)
-WINDOWS = "doc_id bigint, version bigint, windows int, template bigint, at int, slots array<bigint>"
+WINDOWS = (
+    "doc_id bigint, version bigint, windows int, free_windows int, free boolean, at int,"
+    " template bigint, verbatim bigint"
+)
 
 _letter, _digit, _upper, _ends = (np.zeros(256, bool) for _ in range(4))
 _digit[48:58] = True
@@ -78,37 +84,55 @@ def _kinds(block: Block) -> np.ndarray:
     return np.select([number, unit, name], [NUMBER, UNIT, NAME], LITERAL)
 
 
+def _caseless(block: Block) -> np.ndarray:
+    """The hashes of the block's words without regard to letter case, in any script.
+
+    Upper-casing first makes letters equal that share a capital.  It keeps
+    letters letters, so the words stay the same ones.
+    """
+    text = block.raw.tobytes().decode("utf-8", "replace").upper().casefold()
+    return next(blocks(pa.array([text]), in_word=_in_word)).words
+
+
 def _windows(block: Block, ids: pa.Array, versions: pa.Array, known: HashFilter | None) -> pa.RecordBatch:
-    """The template windows of the block's texts that ``known`` may hold."""
+    """The template windows of the block's texts that ``known`` may hold.
+
+    A window is ``free`` if it has enough literal words even without its names.
+    """
+    block = replace(block, words=_caseless(block))
     kind = _kinds(block) if len(block.words) else np.zeros(0, np.int64)
-    values = block.words
-    block.words = np.where(kind == LITERAL, values, mix(kind.astype(np.uint64)))
-    templates, text = block.shingles(WINDOW)
+    slots = mix(kind.astype(np.uint64))
+    verbatim, text = block.shingles(WINDOW)
+    named, _ = replace(block, words=np.where((kind == NUMBER) | (kind == UNIT), slots, block.words)).shingles(WINDOW)
+    nameless, _ = replace(block, words=np.where(kind == LITERAL, block.words, slots)).shingles(WINDOW)
+
     count = np.bincount(text, minlength=len(block.bounds) - 1)
     at = np.arange(len(text)) - np.concatenate([[0], np.cumsum(count)])[text]
     begin = block.bounds[text] + at
     stop = np.minimum(begin + WINDOW, block.bounds[text + 1])
-    literals = np.concatenate([[0], np.cumsum(kind == LITERAL)])
-    keep = literals[stop] - literals[begin] >= np.minimum(MIN_LITERALS, stop - begin)
-    templates = templates.view(np.int64)
+
+    def number_of(chosen: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([[0], np.cumsum(chosen)])
+        return sums[stop] - sums[begin]
+
+    literals, names = number_of(kind == LITERAL), number_of(kind == NAME)
+    least = np.minimum(MIN_LITERALS, stop - begin)
+    free, usable = literals >= least, literals + names >= least
+    windows, free_windows = (np.bincount(text[x], minlength=len(count)) for x in (usable, free))
+    with_names, without = usable, free & (names > 0)
     if known:
-        keep &= known.holds(templates)
-    chosen = np.flatnonzero(keep)
-    usable = np.bincount(text[keep], minlength=len(count))
-    slot = begin[chosen, None] + np.arange(WINDOW)
-    inside = slot < stop[chosen, None]
-    slot = np.where(inside, slot, 0)
-    empty = ~inside | (kind[slot] == LITERAL) if len(chosen) else ~inside
-    slots = np.where(empty, 0, values.view(np.int64)[slot]) if len(chosen) else np.zeros((0, WINDOW), np.int64)
-    row = pa.array(block.first + text[chosen])
+        with_names, without = with_names & known.holds(named), without & known.holds(nameless)
+    chosen = np.concatenate([np.flatnonzero(with_names), np.flatnonzero(without)])
+    template = np.concatenate([named[with_names], nameless[without]])
+    text = text[chosen]
+    row = pa.array(block.first + text)
     arrays = [
-        ids.take(row), versions.take(row), pa.array(usable[text[chosen]], pa.int32()),
-        pa.array(templates[chosen]), pa.array(at[chosen], pa.int32()),
-        pa.ListArray.from_arrays(
-            pa.array(np.arange(len(chosen) + 1) * WINDOW, pa.int32()), pa.array(slots.ravel())
-        ),
+        ids.take(row), versions.take(row), pa.array(windows[text], pa.int32()),
+        pa.array(free_windows[text], pa.int32()), pa.array(free[chosen]), pa.array(at[chosen], pa.int32()),
+        pa.array(template.view(np.int64)), pa.array(verbatim[chosen].view(np.int64)),
     ]
-    return pa.RecordBatch.from_arrays(arrays, ["doc_id", "version", "windows", "template", "at", "slots"])
+    columns = ["doc_id", "version", "windows", "free_windows", "free", "at", "template", "verbatim"]
+    return pa.RecordBatch.from_arrays(arrays, columns)
 
 
 def _template_windows(rows: DataFrame, known: HashFilter | None = None) -> DataFrame:
@@ -116,10 +140,11 @@ def _template_windows(rows: DataFrame, known: HashFilter | None = None) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(2), lower=True, in_word=_in_word):
+            for block in blocks(batch.column(2), in_word=_in_word):
                 yield _windows(block, batch.column(0), batch.column(1), known)
 
-    return rows.mapInArrow(run, WINDOWS)
+    # The space keeps the last word of a text apart from the next text.
+    return rows.withColumn("text", F.concat("text", F.lit(" "))).mapInArrow(run, WINDOWS)
 
 
 def text_version(id_column: str) -> Column:
@@ -128,7 +153,7 @@ def text_version(id_column: str) -> Column:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The benchmark items that documents hold, verbatim or with other numbers, units or names.
+    """The benchmark items that documents hold, in any letter case or with other numbers, units or names.
 
     ``items`` has the columns ``item_id`` and ``text``.  An item counts as
     leaked if at least ``MIN_WORDS`` words in a row of its template, give or
@@ -145,28 +170,26 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     asked = items.select(F.col("item_id").cast("bigint").alias("doc_id"), text_version("item_id").alias("version"), "text")
     asked = stored(_template_windows(asked).distinct(), "item-windows")
     texts = docs.select("doc_id", text_version("doc_id").alias("version"), "text")
-    found = _template_windows(texts, hash_filter(asked, "template")).drop("windows")
+    found = _template_windows(texts, hash_filter(asked, "template"))
+    found = found.select("doc_id", "version", "at", "template", "verbatim")
 
-    item = asked.toDF("item_id", "item", "n_windows", "template", "item_at", "item_slots")
-    pairs = F.filter(
-        F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("given")),
-        lambda p: p["asked"] != 0,
-    )
-    matches = found.join(item, "template").select(
-        "doc_id", "version", "item_id", "item", "n_windows", "item_at",
-        (F.col("at") - F.col("item_at")).alias("shift"), pairs.alias("pairs"),
+    item = asked.toDF(
+        "item_id", "item", "n_windows", "n_free", "free", "item_at", "template", "item_verbatim"
     )
+    matches = found.join(item, "template").withColumn("shift", F.col("at") - F.col("item_at"))
     # One alignment of an item with a document; its sets are no longer than the item.
-    aligned = matches.groupBy("doc_id", "version", "item_id", "item", "n_windows", "shift").agg(
-        F.count_distinct("item_at").alias("n_matched"),
-        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
+    aligned = matches.groupBy("doc_id", "version", "item_id", "item", "n_windows", "n_free", "shift").agg(
+        F.size(F.collect_set("item_at")).alias("n_matched"),
+        F.size(F.collect_set(F.when(F.col("free"), F.col("item_at")))).alias("free_matched"),
+        F.bool_and(F.col("verbatim") == F.col("item_verbatim")).alias("same"),
     )
-    enough = F.col("n_matched") >= F.least("n_windows", F.lit(MIN_WORDS - WINDOW + 1))
-    same = F.forall("pairs", lambda p: p["asked"] == p["given"])
+    most = F.lit(MIN_WORDS - WINDOW + 1)
+    # Windows that are mostly names recur only with the same names.
+    with_others = (F.col("n_free") > 0) & (F.col("free_matched") >= F.least("n_free", most))
     return (
-        aligned.where(enough)
+        aligned.where((F.col("n_matched") >= F.least("n_windows", most)) | with_others)
         .groupBy("doc_id", "version", "item_id", "n_windows")
-        .agg(F.max("n_matched").alias("n_matched"), F.bool_or(same).alias("same_values"))
+        .agg(F.max("n_matched").alias("n_matched"), F.bool_or("same").alias("same_values"))
     )
 
 

@@ -193,6 +193,17 @@ def test_leaks_are_found_whatever_the_new_values_are(spark):
     assert got == {(1, 1): False, (2, 1): False, (3, 2): False}
 
 
+def test_leaks_are_found_in_any_letter_case(spark):
+    # Made-up benchmark questions.
+    accents = "Über die große Straße läuft früh am Morgen ein müder Bär und sucht süße Äpfel für den Winter"
+    names = "On the trip Alice met Robert and Carol while David saw Emma with Frank near Georgetown before Helen left"
+    items = spark.createDataFrame([(1, accents), (2, names)], "item_id bigint, text string")
+    rows = [(1, accents.upper()), (2, accents.lower()), (3, names.upper()), (4, names.lower())]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {(r.doc_id, r.item_id): r.same_values for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {(1, 1): True, (2, 1): True, (3, 2): True, (4, 2): True}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts in two invented languages; some hold invented insults, some are junk."""
