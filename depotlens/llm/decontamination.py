@@ -4,7 +4,8 @@ Texts are read as templates: numbers, units after numbers, and names become
 typed placeholders, and letter case does not count elsewhere.  Windows of template
 words are joined by hash between documents and benchmark items.  Names are told
 by their capitals, so each window also takes part with its names as plain words,
-which are the same in any letter case.  A document that
+which are the same in any letter case.  Windows with few literal words match only
+with the same values.  A document that
 asks an item's question with other numbers or names has the same windows.  The
 new values are free: values that differ in the item may become equal, and equal
 ones may become different, as small numbers often do.  Enough literal words in
@@ -39,7 +40,7 @@ UNITS = (
 
 LITERAL, NUMBER, UNIT, NAME = range(4)
 WINDOWS = (
-    "doc_id bigint, version bigint, windows int, free_windows int, free boolean, at int,"
+    "doc_id bigint, version bigint, size int, windows int, free_windows int, free boolean, at int,"
     " template bigint, verbatim bigint"
 )
 
@@ -94,54 +95,59 @@ def _caseless(block: Block) -> np.ndarray:
     return next(blocks(pa.array([text]), in_word=_in_word)).words
 
 
-def _windows(block: Block, ids: pa.Array, versions: pa.Array, known: HashFilter | None) -> pa.RecordBatch:
-    """The template windows of the block's texts that ``known`` may hold.
+def _windows(
+    block: Block, ids: pa.Array, versions: pa.Array, size: int, known: HashFilter | None
+) -> pa.RecordBatch:
+    """The windows of ``size`` words of the block's texts that ``known`` may hold.
 
-    A window is ``free`` if it has enough literal words even without its names.
+    A text of fewer words is one window.  A window is ``free`` if it has enough
+    literal words even without its names; with too few even with them, its
+    numbers and units count as plain words.
     """
-    block = replace(block, words=_caseless(block))
     kind = _kinds(block) if len(block.words) else np.zeros(0, np.int64)
     slots = mix(kind.astype(np.uint64))
-    verbatim, text = block.shingles(WINDOW)
-    named, _ = replace(block, words=np.where((kind == NUMBER) | (kind == UNIT), slots, block.words)).shingles(WINDOW)
-    nameless, _ = replace(block, words=np.where(kind == LITERAL, block.words, slots)).shingles(WINDOW)
+    verbatim, text = block.shingles(size)
+    named, _ = replace(block, words=np.where((kind == NUMBER) | (kind == UNIT), slots, block.words)).shingles(size)
+    nameless, _ = replace(block, words=np.where(kind == LITERAL, block.words, slots)).shingles(size)
 
     count = np.bincount(text, minlength=len(block.bounds) - 1)
     at = np.arange(len(text)) - np.concatenate([[0], np.cumsum(count)])[text]
     begin = block.bounds[text] + at
-    stop = np.minimum(begin + WINDOW, block.bounds[text + 1])
+    stop = np.minimum(begin + size, block.bounds[text + 1])
 
     def number_of(chosen: np.ndarray) -> np.ndarray:
         sums = np.concatenate([[0], np.cumsum(chosen)])
         return sums[stop] - sums[begin]
 
     literals, names = number_of(kind == LITERAL), number_of(kind == NAME)
-    least = np.minimum(MIN_LITERALS, stop - begin)
-    free, usable = literals >= least, literals + names >= least
-    windows, free_windows = (np.bincount(text[x], minlength=len(count)) for x in (usable, free))
-    with_names, without = usable, free & (names > 0)
+    free = literals >= MIN_LITERALS
+    named = np.where(literals + names >= MIN_LITERALS, named, verbatim)
+    free_windows = np.bincount(text[free], minlength=len(count))
+    with_names, without = np.ones(len(text), bool), free & (names > 0)
     if known:
-        with_names, without = with_names & known.holds(named), without & known.holds(nameless)
+        with_names, without = known.holds(named), without & known.holds(nameless)
     chosen = np.concatenate([np.flatnonzero(with_names), np.flatnonzero(without)])
     template = np.concatenate([named[with_names], nameless[without]])
-    text = text[chosen]
+    length, text = (stop - begin)[chosen], text[chosen]
     row = pa.array(block.first + text)
     arrays = [
-        ids.take(row), versions.take(row), pa.array(windows[text], pa.int32()),
+        ids.take(row), versions.take(row), pa.array(length, pa.int32()), pa.array(count[text], pa.int32()),
         pa.array(free_windows[text], pa.int32()), pa.array(free[chosen]), pa.array(at[chosen], pa.int32()),
         pa.array(template.view(np.int64)), pa.array(verbatim[chosen].view(np.int64)),
     ]
-    columns = ["doc_id", "version", "windows", "free_windows", "free", "at", "template", "verbatim"]
+    columns = ["doc_id", "version", "size", "windows", "free_windows", "free", "at", "template", "verbatim"]
     return pa.RecordBatch.from_arrays(arrays, columns)
 
 
-def _template_windows(rows: DataFrame, known: HashFilter | None = None) -> DataFrame:
+def _template_windows(rows: DataFrame, sizes: list[int], known: HashFilter | None = None) -> DataFrame:
     """The windows of ``rows``, which has the columns ``doc_id``, ``version`` and ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(2), in_word=_in_word):
-                yield _windows(block, batch.column(0), batch.column(1), known)
+                block.words = _caseless(block)
+                for size in sizes:
+                    yield _windows(block, batch.column(0), batch.column(1), size, known)
 
     # The space keeps the last word of a text apart from the next text.
     return rows.withColumn("text", F.concat("text", F.lit(" "))).mapInArrow(run, WINDOWS)
@@ -159,21 +165,25 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     leaked if at least ``MIN_WORDS`` words in a row of its template, give or
     take replaced words between, or its whole template if that is shorter,
     recur in a document at one distance from each other, whatever the values in
-    the placeholders.  An item with fewer words than a window has is found only
-    where it is the whole text.  Null and empty texts match nothing; repeated rows give one result; an empty
-    table on either side gives an empty result, and other columns are ignored.
+    the placeholders.  Where a window has fewer than ``MIN_LITERALS`` literal
+    words, as in an item of few words or mostly numbers, the values must be the
+    same.  Null and empty texts match nothing; repeated rows give one result;
+    an empty table on either side gives an empty result, and other columns are
+    ignored.
 
     Returns a row per document and item: ``doc_id, version`` (see
     ``text_version``), ``item_id, n_windows`` (of the item), ``n_matched`` and
     ``same_values`` (false if only the template matches).
     """
     asked = items.select(F.col("item_id").cast("bigint").alias("doc_id"), text_version("item_id").alias("version"), "text")
-    asked = stored(_template_windows(asked).distinct(), "item-windows")
+    asked = stored(_template_windows(asked, [WINDOW]).distinct(), "item-windows")
+    # Items shorter than a window are looked for at their own length.
+    sizes = [r["size"] for r in asked.select("size").distinct().collect()]
     texts = docs.select("doc_id", text_version("doc_id").alias("version"), "text")
-    found = _template_windows(texts, hash_filter(asked, "template"))
+    found = _template_windows(texts, sizes, hash_filter(asked, "template"))
     found = found.select("doc_id", "version", "at", "template", "verbatim")
 
-    item = asked.toDF(
+    item = asked.drop("size").toDF(
         "item_id", "item", "n_windows", "n_free", "free", "item_at", "template", "item_verbatim"
     )
     matches = found.join(item, "template").withColumn("shift", F.col("at") - F.col("item_at"))
@@ -184,7 +194,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.bool_and(F.col("verbatim") == F.col("item_verbatim")).alias("same"),
     )
     most = F.lit(MIN_WORDS - WINDOW + 1)
-    # Windows that are mostly names recur only with the same names.
+    # Windows that are mostly names and numbers recur only with the same ones.
     with_others = (F.col("n_free") > 0) & (F.col("free_matched") >= F.least("n_free", most))
     return (
         aligned.where((F.col("n_matched") >= F.least("n_windows", most)) | with_others)

@@ -204,6 +204,22 @@ def test_leaks_are_found_in_any_letter_case(spark):
     assert got == {(1, 1): True, (2, 1): True, (3, 2): True, (4, 2): True}
 
 
+def test_short_items_and_items_of_numbers_are_found_within_documents(spark):
+    # Made-up benchmark questions.
+    few, legs = "What is 12 + 30?", "How many legs do 5 cats have?"
+    sums = "12 + 30 + 41 + 7 + 19 + 23 + 88 + 54 + 61 = ?"
+    items = spark.createDataFrame([(1, few), (2, legs), (3, sums)], "item_id bigint, text string")
+    filler = " nothing of interest stands in this sentence at all "
+    rows = [
+        (1, few), (2, filler + few + filler), (3, few.replace("12", "13")),
+        (4, filler + legs + filler), (5, filler + legs.replace("5", "8") + filler),
+        (6, filler + sums + filler), (7, "1 + 3 + 4 + 9 + 2 + 6 + 8 + 5 + 10 = ?"), (8, "What is"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {(r.doc_id, r.item_id): r.same_values for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {(1, 1): True, (2, 1): True, (4, 2): True, (5, 2): False, (6, 3): True}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts in two invented languages; some hold invented insults, some are junk."""
