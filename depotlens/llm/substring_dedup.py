@@ -1,13 +1,12 @@
 """Removal of long passages that an earlier document already holds.
 
-Two equal passages of ``window`` words are two suffixes of the corpus that
-share a path of that depth in its suffix tree.  The tree is built in parts
-that fit a task.  A suffix is sent only if its path may be shared: each window
-has an anchor, the smallest hash among the shorter word groups inside it, and
-equal windows have equal anchors, so a window whose anchor lies in one
-document only cannot recur.  The suffixes that remain are partitioned by
-their prefix, a hash of the first ``window`` words, and the ones that meet in
-a node at that depth are compared by document.
+Texts are compared by their windows of ``window`` words: a longer passage that
+recurs is the union of the windows inside it, so windows of one length find it
+whole.  A window is sent only if it may recur: each has an anchor, the smallest
+hash among the shorter word groups inside it, and equal windows have equal
+anchors, so a window whose anchor lies in one document only cannot recur.  The
+windows that remain are grouped by the hash of all their words, and equal ones
+are compared by document.
 """
 
 from __future__ import annotations
