@@ -66,6 +66,16 @@ class LineRuns:
     def runs(self) -> list[DataFrame]:
         return [self.spark.table(t) for level in self.levels for t in level]
 
+    def _merge(self, tables: list[str]) -> DataFrame:
+        """The runs' counts added up.
+
+        Their files are read without the buckets: Spark may take a union of
+        bucketed tables for dealt by key when it is not, and then leaves a
+        key's counts apart.
+        """
+        runs = [self.spark.read.parquet(f"{self.path}/{t}") for t in tables]
+        return reduce(DataFrame.unionByName, runs).groupBy(*KEY).agg(F.sum("docs").alias("docs"))
+
     def add(self, docs: DataFrame) -> None:
         """Count the lines of a batch of documents that no earlier batch held."""
         keys = F.array_distinct(line_keys(F.col("text")))
@@ -81,18 +91,14 @@ class LineRuns:
         self._write(counts, 0)
         level = 0
         while len(self.levels[level]) >= self.fanout:
-            merged = _merge([self.spark.table(t) for t in self.levels[level]])
+            merged = self._merge(self.levels[level])
             self.levels[level] = []
             self._write(merged, level + 1)
             level += 1
 
     def frequent(self) -> DataFrame:
         """The keys of lines that at least ``min_docs`` documents hold."""
-        return _merge(self.runs()).where(F.col("docs") >= self.min_docs).select(*KEY)
-
-
-def _merge(runs: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, runs).groupBy(*KEY).agg(F.sum("docs").alias("docs"))
+        return self._merge([t for level in self.levels for t in level]).where(F.col("docs") >= self.min_docs).select(*KEY)
 
 
 def drop_lines(docs: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -136,20 +142,20 @@ def _without_lines(batches):
 
 
 def repeated_lines(
-    spark: SparkSession, folder: str, min_docs: int = 10, batches: int = 3
+    spark: SparkSession, folder: str, min_docs: int = 10, batches: int = 5
 ) -> DataFrame:
     """Every document of the folder without the lines that ``min_docs`` documents share.
 
-    The table's files arrive in up to ``batches`` batches.  Returns ``doc_id,
-    n_lines, n_dropped, kept_sha256``, the last a digest of the text that stays.
+    The documents are counted in ``batches`` batches by a hash of their ID, more
+    than a level of runs holds, so the first runs are merged before the last
+    batch is compared with them.  Returns ``doc_id, n_lines, n_dropped,
+    kept_sha256``, the last a digest of the text that stays.
     """
     docs = read_documents(spark, folder)
     name = f"line_runs_{uuid.uuid4().hex}"
     runs = LineRuns(spark, name, new_location(spark, name), min_docs)
-    files = sorted(docs.inputFiles())
-    for k in range(min(batches, len(files))):
-        runs.add(spark.read.schema(docs.schema).parquet(*files[k::batches]))
-    if not files:
-        runs.add(docs)
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    for k in range(batches):
+        runs.add(docs.where(batch == k))
     kept = drop_lines(docs, stored(runs.frequent(), "frequent-lines"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -79,6 +79,16 @@ def test_frequent_lines_go_from_every_document(spark, docs, texts, none):
     assert line_dedup.drop_lines(none, runs.frequent()).count() == 0
 
 
+def test_line_runs_of_a_table_in_one_file_are_merged(spark, docs, texts, tmp_path):
+    docs.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    before = {t.name for t in spark.catalog.listTables()}
+    got = line_dedup.repeated_lines(spark, str(tmp_path)).collect()
+    made = {t.name for t in spark.catalog.listTables()} - before
+    assert any("_l1_" in name for name in made)
+    dropped = {r.doc_id: r.n_dropped for r in got}
+    assert dropped == {i: (t or "").lower().count("shared line") for i, t in texts}
+
+
 def test_repeated_passages_go_from_later_documents(docs, texts, none):
     first = {}
     for i, t in sorted(texts):
