@@ -55,8 +55,11 @@ WHITE_SPACE = "".join(
 _RUN_MARK = "\u0001 "
 # Maximal runs of letters, and the runs in between.
 _LETTER_RUNS = r"\p{L}+|\P{L}+"
-# A plain decimal number: optional sign, digits, optional fraction and exponent.
-_PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# A plain decimal number: optional sign, digits with at most one point before,
+# between or after them, and an optional exponent.
+_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A plain number without a digit other than 0 before its exponent.
+_ZERO = r"^[+-]?[0.]+([eE]|\z)"
 
 
 def col_or(c: Column | str) -> Column:
@@ -105,9 +108,14 @@ def clean_text(c: Column | str) -> Column:
 
 
 def parse_amount(c: Column | str) -> Column:
-    """Exact decimal of a number text with thousands commas removed, else null."""
+    """Exact decimal of a number text with thousands commas removed, else null.
+
+    The decimal cast refuses a zero with a large exponent such as ``0E40``, so
+    zeros are recognised by their digits.
+    """
     text = F.replace(col_or(c), F.lit(","), F.lit(""))
-    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(AMOUNT))
+    value = F.coalesce(text.try_cast(AMOUNT), F.when(text.rlike(_ZERO), F.lit(0).cast(AMOUNT)))
+    return F.when(text.rlike(_PLAIN_NUMBER), value)
 
 
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"

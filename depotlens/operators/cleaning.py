@@ -126,11 +126,11 @@ def keep_paid_orders(df: DataFrame) -> DataFrame:
 
 
 def add_margins(df: DataFrame) -> DataFrame:
-    """Per-row net revenue and profit; a null operand makes the result null."""
+    """Per-row net revenue and profit; null when an operand is null or the result has over 14 digits."""
     return df.withColumns(
         {
-            "revenue": (F.col("gmv") - F.col("cogs")).cast(AMOUNT),
-            "profit": (F.col("gmv") - F.col("cogs") - F.col("delivery_cost")).cast(AMOUNT),
+            "revenue": (F.col("gmv") - F.col("cogs")).try_cast(AMOUNT),
+            "profit": (F.col("gmv") - F.col("cogs") - F.col("delivery_cost")).try_cast(AMOUNT),
         }
     )
 

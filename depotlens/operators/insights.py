@@ -264,6 +264,11 @@ def _or_na(c: Column) -> Column:
     return F.coalesce(_fmt(c), F.lit("n/a"))
 
 
+def _or_none(message: Column, otherwise: str) -> Column:
+    """``message``, which is null when its leader is missing, or a fixed text."""
+    return F.coalesce(message, F.lit(otherwise))
+
+
 def _sign(c: Column) -> Column:
     return F.when(c >= 0, F.lit(GREEN)).otherwise(F.lit(RED))
 
@@ -277,9 +282,10 @@ def _finding(position: int, section: str, topic: str, signal: Column, message: C
 def executive_briefing(o: DataFrame, t: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Up to ten rule-based findings, each with a topic, a signal and a message.
 
-    The churn alert appears only when some customer has churned; the leader
-    findings only when a leader exists.  All findings come from one row of
-    order figures, customer figures, targets and the product and area leaders.
+    The churn alert appears only when some customer has churned; all other
+    findings are always there, and a leader finding without a leader says so.
+    All findings come from one row of order figures, customer figures, targets
+    and the product and area leaders.
     """
     product = top_product(o).select(
         F.col("order_type").alias("top_product"),
@@ -340,28 +346,25 @@ def executive_briefing(o: DataFrame, t: DataFrame, as_of: dt.date | str = DEFAUL
         ),
         _finding(
             6, "products_areas", "top_customer", F.lit(NEUTRAL),
-            F.concat(
+            _or_none(F.concat(
                 F.lit("Top customer "), c("top_customer"), F.lit(" brought "),
                 _money(c("top_revenue")), F.lit(" of net revenue ("), _or_na(c("top_share_pct")),
                 F.lit("% of all)."),
-            ),
-            c("top_customer").isNotNull(),
+            ), "No customer has sales yet."),
         ),
         _finding(
             7, "products_areas", "product_mix", F.lit(NEUTRAL),
-            F.concat(
+            _or_none(F.concat(
                 c("top_product"), F.lit(" leads products with "), _money(c("top_product_revenue")),
                 F.lit(" of net revenue ("), _or_na(c("top_product_share")), F.lit("%)."),
-            ),
-            c("top_product").isNotNull(),
+            ), "No product has sales yet."),
         ),
         _finding(
             8, "products_areas", "top_area", F.lit(NEUTRAL),
-            F.concat(
+            _or_none(F.concat(
                 c("top_area"), F.lit(" is the top area with "), _money(c("top_area_revenue")),
                 F.lit(" of net revenue ("), _or_na(c("top_area_share")), F.lit("%)."),
-            ),
-            c("top_area").isNotNull(),
+            ), "No area has sales yet."),
         ),
         _finding(
             9, "operations", "delivery",

@@ -52,7 +52,7 @@ def _text(raw: str, name: str) -> str:
 def _amount(raw: str, name: str) -> str:
     a = f"replace({raw}, ',', '')"
     return (
-        f"CASE WHEN regexp_full_match({a}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN "
+        f"CASE WHEN regexp_full_match({a}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN "
         f"CASE WHEN regexp_matches({a}, '[eE]') THEN TRY_CAST(TRY_CAST({a} AS DOUBLE) AS DECIMAL(18,4)) "
         f"ELSE TRY_CAST({a} AS DECIMAL(18,4)) END END AS {name}"
     )

@@ -164,3 +164,11 @@ def test_line_break_after_an_amount_or_clock_is_not_plain(spark):
 def test_money_labels_round_once_on_the_exact_value(spark):
     df = spark.sql("select * from values (1005.0001BD), (1005.0000BD), (999999BD), (1255000BD) t(v)")
     assert [r[0] for r in df.select(money_label("v")).collect()] == ["₦1.01K", "₦1.00K", "₦1000.00K", "₦1.26M"]
+
+
+def test_margin_beyond_the_decimal_type_is_null(spark):
+    day = {"date_of_order": "2025-03-04", "delivery_cost": "0"}
+    raw = _raw(spark, [day | {"total_payment": "99,999,999,999,999", "cogs": "-5"}, day | {"total_payment": "7", "cogs": "5"}])
+    aliases = spark.createDataFrame([], "spelling string, rider string")
+    got = {r.sheet_row: (r.revenue, r.profit) for r in clean_orders(raw, aliases).collect()}
+    assert got == {2: (None, None), 3: (Decimal(2), Decimal(2))}

@@ -18,7 +18,7 @@ from depotlens.functions.expressions import parse_amount, parse_clock
 
 def amount_brute_force(text: str):
     plain = text.replace(",", "")
-    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", plain):
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", plain):
         return None
     try:
         value = Decimal(plain).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
@@ -60,6 +60,12 @@ def test_amounts_match_brute_force(spark, texts):
     assert _run(spark, texts, parse_amount) == [amount_brute_force(t) for t in texts]
 
 
+def test_amount_forms(spark):
+    texts = [".5", "5.", "-.5e1", "0E40", "-0.0e99", ".0", ".", "e5", "1..2", "1.2.3", "+", "5d", "(20)", "1e3", "1,300"]
+    expected = ["0.5", "5", "-5", "0", "0", "0", None, None, None, None, None, None, None, "1000", "1300"]
+    assert _run(spark, texts, parse_amount) == [e and Decimal(e) for e in expected]
+
+
 @settings(max_examples=5, deadline=None)
 @given(st.lists(clocks, min_size=200, max_size=200))
 def test_clocks_match_brute_force(spark, texts):
