@@ -4,6 +4,8 @@
     python -m depotlens reports --out DIR [--as-of 2025-11-20]
     python -m depotlens view NAME --out DIR [--as-of 2025-11-20] [--rows 20]
                            [--months March ...] [--products 'Petrol (Pms)' ...] [--save DIR]
+    python -m depotlens refresh --export DIR --tables DIR --out DIR
+    python -m depotlens dashboard --out DIR [--as-of 2025-11-20] [--months March ...] [--products ...]
     python -m depotlens stream-orders --landing DIR --tables DIR --out DIR [--once]
 
 ``--tables`` is a folder of raw sheet tables (``order_entries``,
@@ -23,6 +25,8 @@ from pyspark.sql import SparkSession
 from depotlens.functions.periods import DEFAULT_AS_OF, to_date
 from depotlens.operators import breakdowns, customers, filters, insights, operations, reviews, sales
 from depotlens.plans import inputs, jobs
+from depotlens.plans.filtered import call_view, write_filtered_dashboard
+from depotlens.plans.snapshots import refresh_orders_from_csv
 from depotlens.sources.sinks import write_report
 from depotlens.streaming import orders as order_streams
 
@@ -45,16 +49,6 @@ def _views() -> dict:
     return found
 
 
-def _call(fn, o, t, as_of):
-    params = inspect.signature(fn).parameters
-    kwargs = {}
-    if "t" in params:
-        kwargs["t"] = t
-    if "as_of" in params:
-        kwargs["as_of"] = as_of
-    return fn(o, **kwargs)
-
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="depotlens", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -74,6 +68,15 @@ def main(argv: list[str] | None = None) -> None:
     p_view.add_argument("--products", nargs="*", help="only orders of these products")
     p_view.add_argument("--save", help="write the whole view to this folder instead of showing it")
     p_view.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    p_refresh = sub.add_parser("refresh", help="bring the stored orders in line with a new CSV export of the sheet")
+    p_refresh.add_argument("--export", required=True)
+    p_refresh.add_argument("--tables", required=True)
+    p_refresh.add_argument("--out", required=True)
+    p_board = sub.add_parser("dashboard", help="store every view and the sales cube")
+    p_board.add_argument("--out", required=True)
+    p_board.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat())
+    p_board.add_argument("--months", nargs="*", help="only orders of these months, such as March")
+    p_board.add_argument("--products", nargs="*", help="only orders of these products")
     p_stream = sub.add_parser("stream-orders", help="clean order rows as files arrive")
     p_stream.add_argument("--landing", required=True)
     p_stream.add_argument("--tables", required=True)
@@ -103,6 +106,11 @@ def main(argv: list[str] | None = None) -> None:
         )
         query.awaitTermination()
         return
+    if args.command == "refresh":
+        aliases = inputs.rider_aliases(spark, args.tables)
+        changed = refresh_orders_from_csv(spark, args.export, aliases, f"{out}/orders")
+        print("months rewritten:", ", ".join(f"{y}-{m:02d}" for y, m in changed) or "none")
+        return
     o = jobs.read_cleaned_orders(spark, f"{out}/orders", f"{out}/orders_stream")
     t = spark.read.parquet(f"{out}/targets")
     as_of = to_date(args.as_of)
@@ -111,10 +119,14 @@ def main(argv: list[str] | None = None) -> None:
         jobs.write_kpi_history(o, f"{out}/reports/kpi_history", as_of.replace(month=1, day=1), as_of)
         jobs.write_outreach_lists(o, f"{out}/reports/outreach", as_of)
         return
+    months = args.months and [list(calendar.month_name).index(m.capitalize()) for m in args.months]
+    if args.command == "dashboard":
+        write_filtered_dashboard(o, t, f"{out}/dashboard", as_of, months, args.products)
+        jobs.write_sales_cube(o, f"{out}/sales_cube")
+        return
     if args.months is not None or args.products is not None:
-        months = args.months and [list(calendar.month_name).index(m.capitalize()) for m in args.months]
         o = filters.filter_orders(o, months, args.products)
-    view = _call(_views()[args.name], o, t, as_of)
+    view = call_view(_views()[args.name], o, t, as_of)
     if args.save:
         write_report(view, args.save, args.format)
     else:

@@ -161,6 +161,14 @@ def parse_clock(c: Column | str) -> Column:
     return F.when(valid, seconds.cast("int"))
 
 
+def row_digest(columns: list[str], seed: int = 0) -> Column:
+    """64-bit hash of the values of ``columns``, which tells null from every value.
+
+    Different seeds give independent hashes of the same values.
+    """
+    return F.xxhash64(F.lit(seed), *[x for c in columns for x in (F.col(c).isNull(), F.col(c))])
+
+
 def sum0(c: Column | str) -> Column:
     """Sum of money with null treated as 0, and 0 over no rows."""
     return F.coalesce(F.sum(col_or(c)), F.lit(0)).cast(TOTAL)

@@ -239,3 +239,32 @@ def leader_by(o: DataFrame, key: str, measure: str = "revenue") -> DataFrame:
         F.col(f"best.{measure}").alias(measure),
         share(F.col(f"best.{measure}"), "total").alias("share_pct"),
     )
+
+
+def gmv_change_drivers(o: DataFrame) -> DataFrame:
+    """Each product's month-to-month GMV change, split into what volume and what price brought.
+
+    The volume effect values the change in quantity at last month's GMV per
+    unit; the rest is the price effect.  Without a quantity in both months the
+    whole change counts as volume.  A product has a row in every month in
+    which anything was sold if it sold in that month or the one before.
+    """
+    month_number = (F.col("year") * 12 + F.col("month") - 1).alias("m")
+    sold = (
+        o.where("order_type is not null").groupBy(month_number, "order_type")
+        .agg(sum0("gmv").alias("gmv"), sum0("quantity").alias("quantity"))
+    )
+    zero = F.lit(0).cast(TOTAL)
+    now = sold.select("m", "order_type", "gmv", "quantity", zero.alias("prior_gmv"), zero.alias("prior_quantity"))
+    then = sold.select(F.col("m") + 1, "order_type", zero, zero, "gmv", "quantity")
+    measures = ["prior_gmv", "gmv", "prior_quantity", "quantity"]
+    both = now.union(then).groupBy("m", "order_type").agg(*[F.sum(c).cast(TOTAL).alias(c) for c in measures])
+    both = both.join(sold.select("m").distinct(), "m", "left_semi")
+    change_ = (F.col("gmv") - F.col("prior_gmv")).cast("double")
+    comparable = (F.col("quantity") > 0) & (F.col("prior_quantity") > 0)
+    price = F.try_divide(F.col("prior_gmv").cast("double"), F.col("prior_quantity").cast("double"))
+    volume = F.when(comparable, (F.col("quantity") - F.col("prior_quantity")).cast("double") * price).otherwise(change_)
+    return both.select(
+        F.floor(F.col("m") / 12).cast("int").alias("year"), (F.col("m") % 12 + 1).cast("int").alias("month"),
+        "order_type", *measures, F.round(volume, 2).alias("volume_effect"), F.round(change_ - volume, 2).alias("price_effect"),
+    )

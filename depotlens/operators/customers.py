@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlens.functions.expressions import count_if, month_label, pct, pct_round1, ratio, sum0
+from depotlens.functions.expressions import TOTAL, count_if, month_label, pct, pct_round1, ratio, sum0
 from depotlens.functions.periods import DEFAULT_AS_OF, to_date
 
 ACTIVE, AT_RISK, CHURNED = "Active", "At Risk", "Churned"
@@ -373,3 +373,28 @@ def customer_status_by_month(o: DataFrame) -> DataFrame:
         F.col("at_risk").cast("long").alias("at_risk"),
         (seen - F.col("active") - F.col("at_risk")).cast("long").alias("churned"),
     ).orderBy("year", "month")
+
+
+def referral_results(o: DataFrame) -> DataFrame:
+    """Per referral code, the customers it brought in, how many came back and all they bought.
+
+    A code brought a customer when it stands on a row of their first day (the
+    earliest row of that day with a code decides).  Customers without such a
+    code share the row of the null code.
+    """
+    coded = F.when(F.col("referral_code") != "", F.struct("order_date", "sheet_row"))
+    measures = ["gmv", "revenue", "profit"]
+    each = o.where("customer is not null").groupBy("customer").agg(
+        F.min("order_date").alias("first_day"),
+        F.max("order_date").alias("last_day"),
+        F.min_by(F.struct("order_date", "referral_code"), coded).alias("code"),
+        F.count(F.lit(1)).alias("orders"),
+        *[sum0(m).alias(m) for m in measures],
+    )
+    code = F.when(F.col("code.order_date") == F.col("first_day"), F.col("code.referral_code"))
+    return each.groupBy(code.alias("referral_code")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        count_if(F.col("last_day") > F.col("first_day")).alias("returned"),
+        F.sum("orders").alias("orders"),
+        *[F.sum(m).cast(TOTAL).alias(m) for m in measures],
+    )

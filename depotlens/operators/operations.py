@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlens.functions.expressions import TOTAL, count_if, mean_minutes_round1, pct, sum0
@@ -174,3 +176,39 @@ def rider_scorecard(o: DataFrame, limit_mins: float = ON_TIME_LIMIT_MINS) -> Dat
         (F.col("avg_delivery_mins") <= F.lit(float(limit_mins))).alias("within_limit"),
         pct("on_time_rows", "rows").alias("on_time_rate"),
     ).orderBy("rider")
+
+
+def rider_shifts(o: DataFrame, gap_hours: int = 2) -> DataFrame:
+    """Each rider's working shifts: rows with at most ``gap_hours`` between one and the next.
+
+    Rows within a fixed time slot as long as the gap always share a shift, so
+    each rider's rows are first reduced to one per slot with Spark's partial
+    aggregation, and only the slots are put in order.  A rider has as many
+    slots as the calendar, however many orders there are.
+    """
+    gap = gap_hours * 3600
+    second = F.unix_date("order_date").cast("long") * 86400 + F.col("order_sec")
+    rows = o.where("rider is not null and order_sec is not null").select(
+        "rider", "on_time", second.alias("second"), F.rint(F.col("delivery_mins") * 60).cast("long").alias("secs")
+    )
+    slots = rows.groupBy("rider", F.floor(F.col("second") / gap).alias("slot")).agg(
+        F.min("second").alias("first"),
+        F.max("second").alias("last"),
+        F.count(F.lit(1)).alias("orders"),
+        count_if(F.col("on_time")).alias("on_time_orders"),
+        F.coalesce(F.sum("secs"), F.lit(0)).alias("secs"),
+    )
+    in_order = Window.partitionBy("rider").orderBy("slot")
+    opens = F.coalesce((F.col("first") - F.lag("last").over(in_order) > gap).cast("int"), F.lit(1))
+    shifts = slots.withColumn("opens", opens).withColumn("shift", F.sum("opens").over(in_order))
+
+    def moment(c: Column) -> Column:  # from seconds since 1970, without a time zone
+        return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(secs=c)
+
+    return shifts.groupBy("rider", "shift").agg(
+        moment(F.min("first")).alias("shift_start"),
+        moment(F.max("last")).alias("shift_end"),
+        F.sum("orders").alias("orders"),
+        F.sum("on_time_orders").alias("on_time_orders"),
+        (F.sum("secs") / 60.0).alias("delivery_mins"),
+    ).drop("shift")

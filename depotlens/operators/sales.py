@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlens.functions.expressions import TOTAL, change, count_if, month_label, pct, sum0
@@ -322,3 +322,51 @@ def daily_kpi_backfill(
         ]
     )
     return cards.select(F.col("order_date").alias("as_of"), F.inline(rows))
+
+
+# Targets of each type cover the day, the Monday-to-Sunday week or the month that holds their period.
+TARGET_SPANS = {"Daily": "day", "Weekly": "week", "Monthly": "month"}
+
+
+def target_attainment(o: DataFrame, t: DataFrame) -> DataFrame:
+    """Every daily, weekly and monthly target against the sales of the days it covers.
+
+    Targets are summed per type and span before they meet the sales, so
+    several targets for one span never multiply its orders.  The orders are
+    reduced to one row per day; each day belongs to one span of each type, so
+    the comparison is a join on the span's first day.
+    """
+    def start(c: str, unit: str) -> Column:
+        return F.trunc(c, unit) if unit != "day" else F.col(c)
+
+    period_start = F.coalesce(*[F.when(F.col("period_type") == k, start("period", u)) for k, u in TARGET_SPANS.items()])
+    names = ["target_gmv", "target_revenue", "target_profit", "target_orders", "target_delivery_cost"]
+    wanted = (
+        t.withColumn("span_start", period_start).where("span_start is not null")
+        .groupBy("period_type", "span_start").agg(*[sum0(c).alias(c) for c in names])
+    )
+    measures = ["gmv", "revenue", "profit", "delivery_cost"]
+    days = o.groupBy("order_date").agg(*[sum0(m).alias(m) for m in measures], F.count(F.lit(1)).alias("orders"))
+    spans = F.array(*[
+        F.struct(F.lit(k).alias("period_type"), start("order_date", u).alias("span_start"))
+        for k, u in TARGET_SPANS.items()
+    ])
+    actual = (
+        days.select(F.inline(spans), *measures, "orders").groupBy("period_type", "span_start")
+        .agg(*[F.sum(m).alias(m) for m in [*measures, "orders"]])
+    )
+    both = wanted.join(actual, ["period_type", "span_start"], "left").select(
+        "period_type", "span_start", *names, F.coalesce("orders", F.lit(0)).alias("orders"),
+        *[F.coalesce(m, F.lit(0)).cast(TOTAL).alias(m) for m in measures],
+    )
+    last_day = (
+        F.when(F.col("period_type") == "Weekly", F.date_add("span_start", 6))
+        .when(F.col("period_type") == "Monthly", F.last_day("span_start"))
+        .otherwise(F.col("span_start"))
+    )
+    return both.select(
+        "period_type", "span_start", last_day.alias("span_end"),
+        "target_gmv", "gmv", change("gmv", "target_gmv").alias("gmv_change_pct"),
+        "target_revenue", "revenue", change("revenue", "target_revenue").alias("revenue_change_pct"),
+        "target_profit", "profit", "target_orders", "orders", "target_delivery_cost", "delivery_cost",
+    )

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotlens.operators import breakdowns, customers, filters, insights, labels
 from depotlens.operators import operations, quality, reviews, sales
+from depotlens.operators import names as similar
+from depotlens.operators.audit import order_sheet_audit as audit_order_rows
 from depotlens.operators.cleaning import (
     TEXT_COLUMNS,
     add_margins,
@@ -422,3 +424,28 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def area_rider_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return quality.area_rider_coverage(inputs.orders(spark, folder))
+
+
+def order_sheet_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted order rows with entry errors, one row per error."""
+    return audit_order_rows(inputs.raw_orders(spark, folder))
+
+
+def similar_names(spark: SparkSession, folder: str) -> DataFrame:
+    return similar.similar_names(similar.name_counts(inputs.orders(spark, folder)))
+
+
+def rider_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.rider_shifts(inputs.orders(spark, folder))
+
+
+def target_attainment(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.target_attainment(inputs.orders(spark, folder), inputs.targets(spark, folder))
+
+
+def gmv_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.gmv_change_drivers(inputs.orders(spark, folder))
+
+
+def referral_results(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.referral_results(inputs.orders(spark, folder))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.functions.periods import DEFAULT_AS_OF, to_date
-from depotlens.operators import customers, sales
+from depotlens.operators import cube, customers, sales, summaries
 from depotlens.operators.cleaning import ORDER_COLUMNS, clean_orders, clean_targets, rejected_orders
 from depotlens.plans import inputs
 from depotlens.sources.sinks import new_location, write_table
@@ -172,3 +172,36 @@ def customer_outreach_lists_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(
         "customer", "status", "last_order", "days_since", "orders", "revenue", "primary_area"
     )
+
+
+def write_sales_cube(o: DataFrame, path: str) -> None:
+    """Replace the stored sales cube, one partition per cut (see ``operators.cube``)."""
+    write_table(cube.sales_cube(o), path, ["cut"])
+
+
+def read_sales_cut(spark: SparkSession, path: str, dimensions: list[str]) -> DataFrame:
+    """The stored sales by ``dimensions``, in any order; ``[]`` gives the totals. Reads that cut only."""
+    cut = spark.read.parquet(path).where(F.col("cut") == cube.cut_name(dimensions))
+    return cut.select(*dimensions, "orders", *cube.MEASURES, "customers")
+
+
+def sales_cube_run(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{new_location(spark, 'sales_cube')}/cube"
+    write_sales_cube(inputs.orders(spark, folder), path)
+    return spark.read.parquet(path).drop("cut")
+
+
+def write_delivery_summaries(o: DataFrame, path: str) -> None:
+    """Store the delivery-time summaries of the days in ``o``, one partition per day.
+
+    Days that ``o`` does not hold stay as they are, so new days can be added
+    and a corrected day replaces itself.
+    """
+    daily = summaries.delivery_summaries(o).repartition("order_date")
+    write_table(daily, path, ["order_date"], dynamic=True)
+
+
+def delivery_time_percentiles_run(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{new_location(spark, 'delivery_summaries')}/days"
+    write_delivery_summaries(inputs.orders(spark, folder), path)
+    return summaries.delivery_time_percentiles(spark.read.parquet(path))

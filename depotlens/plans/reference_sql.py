@@ -851,6 +851,121 @@ FROM pr GROUP BY year, month, area
 """)
 
 
+_CUBE_CUTS = ", ".join(
+    "(" + ", ".join(d for bit, d in enumerate(("year", "month", "order_type", "area")) if cut >> bit & 1) + ")"
+    for cut in range(16)
+)
+SALES_CUBE_SQL = _with(f"""
+SELECT year, month, order_type, area, count(*) AS orders, {_sum('quantity')} AS quantity, {_sum('gmv')} AS gmv,
+  {_sum('revenue')} AS revenue, {_sum('profit')} AS profit, count(DISTINCT customer) AS customers
+FROM o GROUP BY GROUPING SETS ({_CUBE_CUTS})
+HAVING (grouping(order_type) = 1 OR order_type IS NOT NULL) AND (grouping(area) = 1 OR area IS NOT NULL)
+""")
+
+_SAME_TEXT = " AND ".join(f"b.{c} IS NOT DISTINCT FROM a.{c}" for c in _ORDER_TEXT)
+ORDER_SHEET_AUDIT_SQL = _with(f"""
+, counted AS (SELECT raw_orders.* FROM raw_orders SEMI JOIN o USING (sheet_row)),
+named AS (
+  SELECT *, coalesce(map {{'Sun': 'Sunday', 'Mon': 'Monday', 'Tue': 'Tuesday', 'Wed': 'Wednesday',
+    'Thu': 'Thursday', 'Fri': 'Friday', 'Sat': 'Saturday'}}[day_label], day_label) AS weekday FROM o
+), issues AS (
+  SELECT a.sheet_row, 'repeated' AS issue, min(b.sheet_row) AS same_as
+  FROM counted a JOIN counted b ON {_SAME_TEXT} AND b.sheet_row < a.sheet_row GROUP BY a.sheet_row
+  UNION ALL SELECT sheet_row, 'future_date', NULL FROM o WHERE order_date > DATE '2025-12-31'
+  UNION ALL SELECT sheet_row, 'wrong_weekday', NULL FROM named WHERE weekday <> dayname(order_date)
+    AND weekday IN ('Sunday', 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday')
+  UNION ALL SELECT sheet_row, 'no_cogs', NULL FROM o WHERE cogs IS NULL
+  UNION ALL SELECT sheet_row, 'negative_time', NULL FROM o
+    WHERE done_sec < order_sec OR start_sec < order_sec OR done_sec < start_sec
+)
+SELECT sheet_row, issue, same_as, gmv FROM issues JOIN o USING (sheet_row)
+""")
+
+SIMILAR_NAMES_SQL = _with("""
+, names AS (
+  SELECT field, name, count(*) AS n FROM (
+    SELECT unnest([{'field': 'customer', 'name': customer}, {'field': 'rider', 'name': rider},
+      {'field': 'area', 'name': area}, {'field': 'station', 'name': station}], recursive := true) FROM o
+  ) WHERE length(name) >= 5 GROUP BY field, name
+)
+SELECT a.field, a.name, b.name, levenshtein(a.name, b.name), a.n, b.n
+FROM names a JOIN names b ON a.field = b.field AND (a.n < b.n OR a.n = b.n AND a.name > b.name)
+WHERE abs(length(a.name) - length(b.name)) <= 2 AND levenshtein(a.name, b.name) <= 2
+""")
+
+RIDER_SHIFTS_SQL = _with("""
+, moments AS (
+  SELECT rider, order_date + to_seconds(order_sec) AS moment, on_time, delivery_mins
+  FROM o WHERE rider IS NOT NULL AND order_sec IS NOT NULL
+), marked AS (
+  SELECT *, coalesce(moment - lag(moment) OVER (PARTITION BY rider ORDER BY moment) > INTERVAL 2 HOURS, true) AS opens
+  FROM moments
+), numbered AS (
+  SELECT *, sum(opens::INTEGER) OVER (PARTITION BY rider ORDER BY moment) AS shift FROM marked
+)
+SELECT rider, min(moment), max(moment), count(*), count(*) FILTER (WHERE on_time), coalesce(sum(delivery_mins), 0)
+FROM numbered GROUP BY rider, shift
+""")
+
+TARGET_ATTAINMENT_SQL = _with(f"""
+, spans AS (
+  SELECT period_type,
+    CASE period_type WHEN 'Daily' THEN period ELSE CAST(date_trunc(
+      CASE period_type WHEN 'Weekly' THEN 'week' ELSE 'month' END, period) AS DATE) END AS span_start,
+    {_sum('target_gmv')} AS target_gmv, {_sum('target_revenue')} AS target_revenue,
+    {_sum('target_profit')} AS target_profit, {_sum('target_orders')} AS target_orders,
+    {_sum('target_delivery_cost')} AS target_delivery_cost
+  FROM t WHERE period IS NOT NULL AND period_type IN ('Daily', 'Weekly', 'Monthly') GROUP BY ALL
+), ended AS (
+  SELECT *, CAST(CASE period_type WHEN 'Daily' THEN span_start WHEN 'Weekly' THEN span_start + 6
+    ELSE last_day(span_start) END AS DATE) AS span_end FROM spans
+), met AS (
+  SELECT period_type, span_start, {_sum('o.gmv')} AS gmv, {_sum('o.revenue')} AS revenue,
+    {_sum('o.profit')} AS profit, count(o.sheet_row) AS orders, {_sum('o.delivery_cost')} AS delivery_cost
+  FROM ended LEFT JOIN o ON o.order_date BETWEEN span_start AND span_end GROUP BY ALL
+)
+SELECT period_type, span_start, span_end, target_gmv, gmv, {_pct('gmv - target_gmv', 'target_gmv')},
+  target_revenue, revenue, {_pct('revenue - target_revenue', 'target_revenue')}, target_profit, profit,
+  target_orders, orders, target_delivery_cost, delivery_cost
+FROM ended JOIN met USING (period_type, span_start)
+""")
+
+GMV_CHANGE_DRIVERS_SQL = _with(f"""
+, sold AS (
+  SELECT year * 12 + month AS m, order_type, {_sum('gmv')} AS gmv, {_sum('quantity')} AS quantity
+  FROM o WHERE order_type IS NOT NULL GROUP BY ALL
+), rows AS (
+  SELECT DISTINCT months.m, s.order_type FROM (SELECT DISTINCT m FROM sold) months
+  JOIN sold s ON s.m IN (months.m, months.m - 1)
+), pairs AS (
+  SELECT (r.m - 1) // 12 AS year, (r.m - 1) % 12 + 1 AS month, r.order_type,
+    coalesce(p.gmv, 0) AS prior_gmv, coalesce(n.gmv, 0) AS gmv,
+    coalesce(p.quantity, 0) AS prior_quantity, coalesce(n.quantity, 0) AS quantity
+  FROM rows r LEFT JOIN sold n ON n.m = r.m AND n.order_type = r.order_type
+  LEFT JOIN sold p ON p.m = r.m - 1 AND p.order_type = r.order_type
+), split AS (
+  SELECT *, CASE WHEN quantity > 0 AND prior_quantity > 0
+    THEN CAST(quantity - prior_quantity AS DOUBLE) * (CAST(prior_gmv AS DOUBLE) / CAST(prior_quantity AS DOUBLE))
+    ELSE CAST(gmv - prior_gmv AS DOUBLE) END AS volume FROM pairs
+)
+SELECT year, month, order_type, prior_gmv, gmv, prior_quantity, quantity, round(volume, 2),
+  round(CAST(gmv - prior_gmv AS DOUBLE) - volume, 2) FROM split
+""")
+
+REFERRAL_RESULTS_SQL = _with(f"""
+, firsts AS (
+  SELECT customer, min(order_date) AS first_day, max(order_date) AS last_day FROM o
+  WHERE customer IS NOT NULL GROUP BY customer
+), codes AS (
+  SELECT customer, arg_min(referral_code, sheet_row) AS referral_code
+  FROM o JOIN firsts USING (customer) WHERE order_date = first_day AND referral_code <> '' GROUP BY customer
+)
+SELECT c.referral_code, count(DISTINCT f.customer), count(DISTINCT f.customer) FILTER (WHERE last_day > first_day),
+  count(*), {_sum('gmv')}, {_sum('revenue')}, {_sum('profit')}
+FROM o JOIN firsts f USING (customer) LEFT JOIN codes c USING (customer) GROUP BY c.referral_code
+""")
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for the queries whose result SQL can state."""
     return {
@@ -940,4 +1055,11 @@ def reference_sql() -> dict[str, str]:
         "target_coverage_gaps": TARGET_COVERAGE_GAPS_SQL,
         "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
         "area_rider_coverage": AREA_RIDER_COVERAGE_SQL,
+        "sales_cube": SALES_CUBE_SQL,
+        "order_sheet_audit": ORDER_SHEET_AUDIT_SQL,
+        "similar_names": SIMILAR_NAMES_SQL,
+        "rider_shifts": RIDER_SHIFTS_SQL,
+        "target_attainment": TARGET_ATTAINMENT_SQL,
+        "gmv_change_drivers": GMV_CHANGE_DRIVERS_SQL,
+        "referral_results": REFERRAL_RESULTS_SQL,
     }

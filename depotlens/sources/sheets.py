@@ -8,6 +8,7 @@ sheet reader of the dashboard does.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,15 +83,36 @@ def strip_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip() for c in df.columns])
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files under ``path``, grouped by their first line; empty files are left out.
+
+    One pass over the lines as plain text, of which a line per file is kept.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    # A header that goes on after a line break in quotes is known by its first line only.
+    ended = F.length(F.regexp_replace("header", '[^"]', "")) % 2 == 0
+    groups = first.groupBy("header", F.when(~ended, F.col("file")).alias("own")).agg(F.sort_array(F.collect_list("file")).alias("files"))
+    # Spark gives file paths URL-encoded but takes them plain.
+    return [[unquote(f) for f in r["files"]] for r in groups.orderBy("header", "own").collect()]
+
+
 def _read_sheet_csv(
     spark: SparkSession, path: str, headers: dict[str, str], multi_line: bool
 ) -> DataFrame:
     """A sheet exported as CSV files, columns bound by their trimmed header names.
 
-    Blank and ``Unnamed`` columns are dropped and headers trimmed; headers
-    that are absent become typed nulls.  All files of a folder must have the
-    same headers in the same order; others fail the read.  ``sheet_row`` is a stable row
-    number within the scan (no shuffle), not the sheet's own line number.
+    Every file binds by its own header, so the files of a folder may order
+    their columns differently or lack some; files with the same header share
+    a scan.  Blank and ``Unnamed`` columns are dropped and headers trimmed;
+    headers that are absent become typed nulls.  ``sheet_row`` is the column
+    of that name where some file has one, else a row number that is stable
+    within the scan (no shuffle), not the sheet's own line number.
     """
     reader = (
         spark.read.option("header", True)
@@ -98,15 +120,23 @@ def _read_sheet_csv(
         .option("multiLine", multi_line)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
-        .option("enforceSchema", False)
     )
-    raw = strip_headers(drop_unnamed_columns(reader.csv(path)))
-    present = {}
-    for name in raw.columns:
-        if name in headers and headers[name] not in present:
-            present[headers[name]] = F.col(f"`{name}`")
-    cols = [null_token(present.get(t, F.lit(None).cast("string"))).alias(t) for t in headers.values()]
-    return raw.select(F.monotonically_increasing_id().alias("sheet_row"), *cols)
+    names = {"sheet_row": "sheet_row", **headers}
+    sheet = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in names.values()))
+    numbered = False
+    for files in _files_by_header(spark, path):
+        raw = strip_headers(drop_unnamed_columns(reader.csv(files)))
+        present = {}
+        for name in raw.columns:
+            if name in names and names[name] not in present:
+                present[names[name]] = F.col(f"`{name}`")
+        numbered = numbered or "sheet_row" in present
+        part = raw.select(
+            *[null_token(present.get(c, F.lit(None).cast("string"))).alias(c) for c in names.values()]
+        )
+        sheet = sheet.unionByName(part)
+    number = F.col("sheet_row").try_cast("bigint") if numbered else F.monotonically_increasing_id()
+    return sheet.withColumn("sheet_row", number)
 
 
 def read_orders_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

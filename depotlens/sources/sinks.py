@@ -26,9 +26,24 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders that this process named and may remove again.
+_made: set[str] = set()
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh folder under ``storage_root`` for one run of a job."""
-    return f"{storage_root(spark)}/depotlens/{name}-{uuid.uuid4().hex}"
+    path = f"{storage_root(spark)}/depotlens/{name}-{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def drop_location(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``new_location`` named in this process, once no plan reads it any more."""
+    if path not in _made:
+        raise ValueError(f"not made by this process: {path}")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _made.remove(path)
 
 
 def write_table(

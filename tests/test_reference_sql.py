@@ -108,6 +108,13 @@ QUERIES = {
     "target_coverage_gaps": dashboard.target_coverage_gaps,
     "customer_cohort_retention": dashboard.customer_cohort_retention,
     "area_rider_coverage": dashboard.area_rider_coverage,
+    "sales_cube": jobs.sales_cube_run,
+    "order_sheet_audit": dashboard.order_sheet_audit,
+    "similar_names": dashboard.similar_names,
+    "rider_shifts": dashboard.rider_shifts,
+    "target_attainment": dashboard.target_attainment,
+    "gmv_change_drivers": dashboard.gmv_change_drivers,
+    "referral_results": dashboard.referral_results,
 }
 
 TABLES = ["order_entries", "rider_aliases", "target_entries", "target_exports"]
