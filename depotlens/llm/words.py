@@ -104,6 +104,27 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), offsets
 
 
+class ByteRuns:
+    """Hashes of any runs of some bytes."""
+
+    def __init__(self, data: np.ndarray):
+        self._sums = _sums(_byte_values[data])
+
+    def of(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return _runs(self._sums, start, stop)
+
+
+def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The texts of a string column in blocks: the first one's row, their bytes, and the bounds in those."""
+    everything, offsets = text_bytes(column)
+    first = 0
+    while first < len(column):
+        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
+        last = min(max(last, first + 1), len(column))
+        yield first, everything[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+        first = last
+
+
 def _not_space(data: np.ndarray) -> np.ndarray:
     return ~_space[data]
 
