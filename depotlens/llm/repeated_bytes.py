@@ -9,7 +9,10 @@ parsed alike, and a string can only recur in phrases of the same hash.
 Phrases are compared first.  One whose hash occurs nowhere else holds nothing
 that recurs; one that recurs as a whole is settled at once, which covers all of
 a copied passage but its ends.  Only phrases that share their hash but differ
-somewhere are taken apart, and their strings are compared one by one.
+somewhere are taken apart, into blocks of ``BLOCK`` neighbouring strings.  These
+have all bytes but a few at their ends in common, so again blocks without a
+counterpart are dropped, equal ones are settled together, and only what is left
+is compared string by string.
 """
 
 from __future__ import annotations
@@ -26,7 +29,9 @@ from depotlens.llm.words import ByteRuns, mix, text_blocks
 
 ROW = ["r1", "r2"]
 PHRASES = "r1 bigint, r2 bigint, least bigint, whole bigint, first int, last int, loop boolean"
+BLOCKS = "r1 bigint, r2 bigint, core bigint, before binary, after binary, first int, last int"
 SLOT_BITS = 22
+BLOCK = 16
 
 
 def _phrases(data: np.ndarray, edges: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -67,6 +72,42 @@ def _phrases(data: np.ndarray, edges: np.ndarray, length: int) -> tuple[np.ndarr
     return text, least[new].view(np.int64), whole.view(np.int64), first - edges[text], last - edges[text], loop
 
 
+def _cut(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
+    """The bytes from each start to its stop."""
+    size = stop - start
+    bounds = np.append(0, np.cumsum(size))
+    at = np.arange(bounds[-1]) - np.repeat(bounds[:-1] - start, size)
+    offsets = pa.py_buffer(bounds.astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(start), [None, offsets, pa.py_buffer(data[at])])
+
+
+def _blocks(data: np.ndarray, least: np.ndarray, low: np.ndarray, high: np.ndarray, length: int) -> tuple:
+    """The blocks of the phrases with these smallest hashes, first and last strings.
+
+    A string's block follows from where its smallest hash lies in it, so equal
+    strings are at the same place of blocks with the same core.  For each block
+    its phrase, the hash of the core, the bytes before and after it that its
+    strings have, and its first and last string.
+    """
+    hashes, group = ByteRuns(data), length // 4
+    span = length - group + 1
+
+    def spread(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrase = np.repeat(np.arange(len(size)), size)
+        return phrase, np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - low, size)
+
+    phrase, at = spread(high - low + span)
+    hits = np.flatnonzero(hashes.of(at, at + group) == least[phrase])
+    keys = phrase[hits] * (len(data) + 1) + at[hits]
+    phrase, at = spread(high - low + 1)
+    place = keys[np.searchsorted(keys, phrase * (len(data) + 1) + at)] % (len(data) + 1)
+    core = place - (place - at) // BLOCK * BLOCK
+    new = np.append(True, (phrase[1:] != phrase[:-1]) | (core[1:] != core[:-1]) | (place[1:] != place[:-1]))[: len(at)]
+    first, last, core = at[new], at[np.append(new[1:], True)[: len(at)]], core[new]
+    end = core + length - BLOCK + 1
+    return phrase[new], hashes.of(core, end).view(np.int64), _cut(data, first, core), _cut(data, end, last + length), first, last
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     """``docs`` without the bytes that a string of ``length`` bytes covers which starts anywhere else too.
 
@@ -109,9 +150,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     settled = phrases.join(kinds.where("n > 1").select("least", "whole"), ["least", "whole"], "left_semi")
     settled = settled.select(*ROW, "first", (F.col("last") + length).alias("stop"))
 
-    # One phrase of each remaining kind, taken apart into its strings.
+    # One phrase of each remaining kind, taken apart into blocks.
     apart = kinds.join(mixed, "least", "left_semi").select(
-        "one.r1", "one.r2", F.struct("least", "one.first", "one.last", (F.col("n") == 1).alias("open")).alias("phrase")
+        "one.r1", "one.r2", F.struct("least", "one.first", "one.last").alias("phrase")
     )
     wanted = apart.groupBy(*ROW).agg(F.collect_list("phrase").alias("phrases"))
     texts = rows.dropDuplicates(ROW).join(wanted, ROW).select("text", *ROW, "phrases")
@@ -119,30 +160,41 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, edges in text_blocks(batch.column(0)):
-                hashes = ByteRuns(data)
                 part = batch.column(3).slice(first, len(edges) - 1)
                 of = np.repeat(np.arange(len(part)), part.value_lengths().to_numpy())
-                least, low, high, open_ = (np.asarray(c) for c in part.flatten().flatten())
-                size = high.astype(np.int64) - low + 1
-                phrase = np.repeat(np.arange(len(size)), size)
-                at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + low[phrase]
-                begin = at + edges[of[phrase]]
+                least, low, high = (np.asarray(c) for c in part.flatten().flatten())
+                phrase, core, before, after, start, last = _blocks(
+                    data, least.view(np.uint64), low + edges[of], high + edges[of], length
+                )
                 text = pa.array(of[phrase] + first)
                 arrays = [
-                    batch.column(1).take(text), batch.column(2).take(text), pa.array(least[phrase]),
-                    pa.array(hashes.of(begin, begin + length).view(np.int64)),
-                    pa.array(at.astype(np.int32)), pa.array(open_[phrase]),
+                    batch.column(1).take(text), batch.column(2).take(text), pa.array(core), before, after,
+                    *(pa.array((x - edges[of[phrase]]).astype(np.int32)) for x in (start, last)),
                 ]
-                yield pa.RecordBatch.from_arrays(arrays, [*ROW, "least", "string", "first", "open"])
-
-    strings = stored(
-        texts.mapInArrow(take_apart, "r1 bigint, r2 bigint, least bigint, string bigint, first int, open boolean"),
-        "strings",
+                yield pa.RecordBatch.from_arrays(arrays, [c.split()[0] for c in BLOCKS.split(", ")])
+
+    blocks = stored(texts.mapInArrow(take_apart, BLOCKS), "blocks")
+    same = ["core", "before", "after"]
+    alike = blocks.groupBy(*same).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*ROW, "first", "last")).alias("one"))
+    alike = stored(alike, "block-kinds")
+    again = blocks.join(alike.where("n > 1").select(*same), same, "left_semi").select(
+        *ROW, "first", (F.col("last") + length).alias("stop")
+    )
+    cores = alike.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("rarest"))
+    open_ = alike.join(cores.where("kinds > 1 and rarest = 1").select("core"), "core", "left_semi")
+    # A string has the core, some bytes before it, and so many after it that it is long enough.
+    lead = F.length("before") - (F.col("place") - F.col("one.first"))
+    strings = open_.select("*", F.explode(F.sequence("one.first", "one.last")).alias("place")).select(
+        "core", F.struct("one.r1", "one.r2", "place").alias("at"), (F.col("n") == 1).alias("open"), lead.alias("lead"),
+        F.concat(F.substring("before", F.length("before") - lead + 1, lead),
+                 F.substring("after", F.lit(1), BLOCK - 1 - lead)).alias("ends"),
     )
-    again = strings.groupBy("least", "string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    found = strings.where("open").join(again, ["least", "string"], "left_semi").select(
-        *ROW, "first", (F.col("first") + length).alias("stop")
+    strings = stored(strings, "strings")
+    twice = strings.groupBy("core", "lead", "ends").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    found = strings.where("open").join(twice, ["core", "lead", "ends"], "left_semi").select(
+        "at.r1", "at.r2", "at.place", (F.col("at.place") + length).alias("stop")
     )
+    settled = settled.union(again)
     spans = settled.union(found).groupBy(*ROW).agg(F.collect_list(F.struct("first", "stop")).alias("spans"))
     joined = rows.join(spans, ROW, "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(_without, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
