@@ -16,7 +16,6 @@ import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,14 +41,21 @@ class WordTokens:
     Words recur, so the IDs of the first ``WORDS_KEPT`` distinct words that a
     worker meets are kept, and a new word that differs from a known one by
     such punctuation only is put together from its parts.
+
+    Sent as a broadcast, it is only a path; every worker loads the tokenizer
+    once and drops it with its words when it starts on a job that needs neither.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        self.path = path
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
+    def __reduce__(self):
+        return WordTokens, (self.path,)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         documents = [_words(text) for text in texts]
         if len(self.known) > WORDS_KEPT:
@@ -92,11 +98,6 @@ def _parts(word: bytes) -> tuple[bytes, ...]:
     return (word,)
 
 
-@lru_cache(maxsize=1)
-def _word_tokens(path: str) -> WordTokens:
-    return WordTokens(path)
-
-
 def cut(tokens: int, capacity: int) -> list[int]:
     """Piece lengths of a document: full sequences, then one halving of the capacity each at most."""
     pieces = [capacity] * (tokens // capacity)
@@ -128,8 +129,10 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFram
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     dealt = rows.select("doc_id", "text", F.spark_partition_id().alias("worker"))
 
+    tokens = docs.sparkSession.sparkContext.broadcast(WordTokens(tokenizer_path))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack_worker(batches, _word_tokens(tokenizer_path), capacity)
+        return _pack_worker(batches, tokens.value, capacity)
 
     return dealt.mapInArrow(run, PIECE_SCHEMA)
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from depotlens.sources.sinks import new_location
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
@@ -21,11 +23,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then neither recompute it nor depend on the executors that
     made it, and joins on it start from fresh exchanges, which adaptive
-    execution can split where a key is hot.
+    execution can split where a key is hot.  The shuffle files behind it are
+    removed at once rather than with Spark's next clean-up.
     """
-    path = new_location(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_location(df.sparkSession, name)
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def fold(doc_id: Column, folds: int) -> Column:
