@@ -11,8 +11,8 @@ sets are compared.  A sketch of each whole set, which bounds how much two sets
 can share, keeps most pairs of merely similar documents out of the join.
 
 A class of n similar documents has up to n * n links, of which n connect it.
-So each group is first compared with three of the groups that share one of its
-shingles; afterwards all remaining pairs are compared whose documents
+So each group is first compared with two of the groups that may be linked with
+it; afterwards all remaining pairs are compared whose documents
 are not in the same class yet.  No link between different classes is missed.
 """
 
@@ -33,10 +33,8 @@ from depotlens.llm.words import Block, blocks, mix
 SHINGLE_WORDS = 5
 COUNTER_BITS = 20
 SKETCH_WORDS = 16
-SIGNATURES = (
-    "doc_id bigint, n int, sid bigint, gid bigint, p int, last bigint, prefix array<bigint>,"
-    " sketch array<bigint>"
-)
+SIGNATURES = "doc_id bigint, n int, sid bigint, gid bigint, p int, last bigint, sketch array<bigint>"
+PREFIXES = "gid bigint, prefix array<bigint>"
 
 
 def common_classes(texts: DataFrame) -> np.ndarray:
@@ -105,24 +103,30 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
     spark = docs.sparkSession
     classes = spark.sparkContext.broadcast(common_classes(rows.select("text")))
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column(1), lower=True):
-                yield _signatures(block, batch.column(0), classes.value, similarity)
+    def sign(schema: str) -> DataFrame:
+        columns = [c.split()[0] for c in schema.split(", ")]
+
+        def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in blocks(batch.column(1), lower=True):
+                    yield _signatures(block, batch.column(0), classes.value, similarity).select(columns)
+
+        return rows.mapInArrow(signatures, schema)
 
-    signed = stored(rows.mapInArrow(sign, SIGNATURES), "signatures")
+    signed = stored(sign(SIGNATURES), "signatures")
     members = stored(
         signed.where("n > 0").groupBy("gid", "sid").agg(F.min("doc_id").alias("doc_id")), "members"
     )
     groups = signed.where("n > 0").groupBy("gid").agg(
-        *[F.first(c).alias(c) for c in ("n", "p", "last", "prefix")],
+        *[F.first(c).alias(c) for c in ("n", "p", "last")],
         F.when(F.min("sid") == F.max("sid"), F.first("sketch")).alias("sketch"),
     )
-    groups = stored(groups, "groups")
-    sizes = groups.select("gid", "n", "p", "last", "sketch")
+    sizes = stored(groups, "groups")
 
+    # Prefixes are as large as a fifth of all shingles: they are made anew here instead of being stored.
     shared = Window.partitionBy("shingle")
-    postings = groups.select("gid", F.explode("prefix").alias("shingle"))
+    prefixes = sign(PREFIXES).where(F.size("prefix") > 0).groupBy("gid").agg(F.first("prefix").alias("prefix"))
+    postings = prefixes.select("gid", F.explode("prefix").alias("shingle"))
     shuffled = shared.orderBy(F.xxhash64("shingle", "gid"), "gid")
     ends = postings.select(
         "*", F.min("gid").over(shared).alias("low"), F.max("gid").over(shared).alias("high"),
@@ -136,7 +140,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
     # For every shingle, a group with the first, the last and some other group that share it.
     outer = postings.select("gid", F.explode(F.array("low", "high", "next")).alias("other")).where("gid <> other")
     pairs = outer.select(F.least("gid", "other").alias("a"), F.greatest("gid", "other").alias("b")).distinct()
-    pairs = _may_share(pairs, sizes, similarity)
+    pairs = _two_each(_may_share(pairs, sizes, similarity))
     heads = members.groupBy("gid").agg(F.min("sid").alias("head"))
     head_a, head_b = heads.toDF("a", "a_head"), heads.toDF("b", "b_head")
     across = pairs.join(head_a, "a").join(head_b, "b").select(F.col("a_head").alias("a"), F.col("b_head").alias("b"))
@@ -234,6 +238,14 @@ def _may_share(pairs: DataFrame, sizes: DataFrame, similarity: int) -> DataFrame
     return pairs.join(a, "a").join(b, "b").where(enough).select("a", "b")
 
 
+def _two_each(pairs: DataFrame) -> DataFrame:
+    """For every group its first partner in ``pairs`` and one chosen by a hash."""
+    both = pairs.select("a", "b").union(pairs.select("b", "a"))
+    some = both.groupBy("a").agg(F.min("b").alias("first"), F.max_by("b", F.xxhash64("a", "b")).alias("other"))
+    some = some.select("a", F.explode(F.array("first", "other")).alias("b"))
+    return some.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _possible(pairs: DataFrame, sizes: DataFrame, similarity: int) -> DataFrame:
     """The distinct pairs whose matches so far still allow a link.
 
