@@ -95,28 +95,39 @@ class QualityModel:
         return 1 / (1 + np.exp(-total.clip(-700, 700)))
 
 
-def _measured(docs: DataFrame) -> np.ndarray:
-    """The measures of all rows of a bounded sample."""
+def _measured(docs: DataFrame) -> DataFrame:
+    """The measures of every row's text, as the column ``found``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(0)):
                 yield pa.RecordBatch.from_arrays([pa.array(list(measures(block)))], ["found"])
 
-    rows = docs.select(F.col("text").cast("string")).mapInArrow(run, "found array<double>")
-    found = rows.toArrow()["found"].combine_chunks()
+    return docs.select(F.col("text").cast("string")).mapInArrow(run, "found array<double>")
+
+
+def _fetched(sample: DataFrame) -> np.ndarray:
+    """The measures of all rows of a bounded sample."""
+    found = _measured(sample).toArrow()["found"].combine_chunks()
     return found.flatten().to_numpy().reshape(-1, MEASURES)
 
 
-def learn(good: np.ndarray, web: np.ndarray, prior: float) -> QualityModel:
+def range_bounds(docs: DataFrame) -> np.ndarray:
+    """The bounds of each measure's ranges over all texts of ``docs``, which must have rows.
+
+    The far ends of a measure, where junk lies, get ranges of their own.
+    """
+    shares = sorted([k / RANGES for k in range(1, RANGES)] + [0.01, 0.03, 0.97, 0.99])
+    cuts = [F.percentile_approx(F.col("found")[k], shares, 10000) for k in range(MEASURES)]
+    return np.array(_measured(docs).agg(*[c.alias(f"m{k}") for k, c in enumerate(cuts)]).first())
+
+
+def learn(good: np.ndarray, web: np.ndarray, prior: float, bounds: np.ndarray) -> QualityModel:
     """Minimise the non-negative unbiased risk over samples of good and unlabelled texts.
 
-    ``prior`` is the share of good texts in the unlabelled ones.
+    ``prior`` is the share of good texts in the unlabelled ones, and ``bounds``
+    has the bounds of each measure's ranges.
     """
-    bounds = np.quantile(web, np.linspace(0, 1, RANGES + 1)[1:-1], axis=0).T
-    # The far ends of a measure, where junk lies, get ranges of their own.
-    ends = np.quantile(web, [0.01, 0.03, 0.97, 0.99], axis=0).T
-    bounds = np.sort(np.concatenate([bounds, ends], 1), 1)
     size = bounds.shape[1] + 1
 
     def cells(found: np.ndarray) -> np.ndarray:
@@ -151,7 +162,8 @@ def fit(
     """Learn from about ``sample_docs`` texts marked good and twice as many unlabelled ones.
 
     ``labels`` has the columns ``doc_id`` and ``quality``; its good rows (1)
-    are trusted.  Both samples are chosen by a hash of the ID.  The class
+    are trusted.  Both samples are chosen by a hash of the ID; the ranges that
+    measures are cut into come from all texts of ``docs``.  The class
     prior is estimated as the share of good rows in ``labels`` unless given.
     Without good rows or texts every text counts as good.
     """
@@ -160,11 +172,11 @@ def fit(
         prior = marked.agg(F.avg("quality")).first()[0]
     good = bounded_sample(marked.where("quality = 1"), "quality", sample_docs, F.col("doc_id"))
     web = bounded_sample(docs.select("text", "doc_id", F.lit(0).alias("all")), "all", 2 * sample_docs, F.col("doc_id"))
-    found_good = _measured(docs.join(F.broadcast(good.select("doc_id")), "doc_id"))
-    found_web = _measured(web)
+    found_good = _fetched(docs.join(F.broadcast(good.select("doc_id")), "doc_id"))
+    found_web = _fetched(web)
     if not len(found_good) or not len(found_web):
         return QualityModel(np.zeros((MEASURES, 1)), np.zeros((MEASURES, 2)), 1.0)
-    return learn(found_good, found_web, prior)
+    return learn(found_good, found_web, prior, range_bounds(docs))
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
