@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotlens.operators import breakdowns, customers, filters, insights, labels
+from depotlens.operators import breakdowns, customers, filters, forecasts, insights, labels
 from depotlens.operators import operations, quality, reviews, sales
 from depotlens.operators import names as similar
 from depotlens.operators.audit import order_sheet_audit as audit_order_rows
@@ -449,3 +449,7 @@ def gmv_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def referral_results(spark: SparkSession, folder: str) -> DataFrame:
     return customers.referral_results(inputs.orders(spark, folder))
+
+
+def customer_return_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.customer_return_forecast(inputs.orders(spark, folder))

@@ -11,6 +11,7 @@ from depotlens.operators.cleaning import clean_orders
 from depotlens.plans import inputs, jobs
 from depotlens.sources.schemas import ORDER_ENTRIES_SCHEMA, ORDER_TEXT_COLUMNS
 from depotlens.streaming import orders as order_streams
+from depotlens.streaming import profiles
 from depotlens.streaming import targets as target_streams
 
 
@@ -113,3 +114,42 @@ def test_orders_from_a_stream_are_read_beside_stored_ones(spark, tmp_path, small
     both = jobs.read_cleaned_orders(spark, stored, stream)
     assert both.count() == inputs.orders(spark, small_tables).count() > batch
     assert both.select("sheet_row").distinct().count() == both.count()
+
+
+def test_customer_profiles_equal_a_recount(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, dest, ck = f"{root}/landing", f"{root}/profiles", f"{root}/ck"
+    aliases = spark.createDataFrame([], "spelling string, rider string")
+    # Sheet rows made up for the test: (row, date, customer, area, product).
+    cells = [
+        (1, "2025-03-02", "ada", "north", None), (2, "2025-03-02", "ada", "south", "gas"),
+        (3, "2025-03-05", "ben", None, None), (4, "2025-03-01", None, "north", "gas"),
+        (5, "2024-01-01", "ada", "north", "diesel"), (6, "2031-01-01", "ben", "south", None),
+        (7, "2025-03-02", "ada", "south", "diesel"), (8, "soon", "eve", "north", "gas"),
+    ]
+    names = {"date_of_order": 1, "customer_name": 2, "order_area": 3, "order_type": 4}
+    given = {"total_payment": "100", "cogs": "80", "delivery_cost": "5", "order_id": "x"}
+    rows = [(c[0], *[c[names[n]] if n in names else given.get(n) for n in ORDER_TEXT_COLUMNS]) for c in cells]
+    assert profiles.read_customer_profiles(spark, dest) is None
+    # The second arrival repeats rows of the first, and the last one brings nothing new.
+    for wave in (rows[:4], rows[2:6], rows[6:], rows):
+        spark.createDataFrame(wave, ORDER_ENTRIES_SCHEMA).write.mode("append").parquet(landing)
+        profiles.start_customer_profiles(spark, landing, aliases, dest, ck).awaitTermination()
+    got = {r["customer"]: tuple(r)[1:] for r in profiles.read_customer_profiles(spark, dest).collect()}
+    assert got == {
+        "Ada": (dt.date(2024, 1, 1), dt.date(2025, 3, 2), 2, 4, 0, 400, 80, 60, "North", "Diesel"),
+        "Ben": (dt.date(2025, 3, 5), dt.date(2031, 1, 1), 2, 2, 0, 200, 40, 30, "South", None),
+    }
+
+
+def test_repeated_profile_batch_changes_nothing(spark):
+    dest = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/profiles"
+    aliases = spark.createDataFrame([], "spelling string, rider string")
+    first, second = (
+        clean_orders(spark.createDataFrame(_rows(n, ["2025-03-01", "2025-03-02"]), ORDER_ENTRIES_SCHEMA), aliases)
+        for n in (1, 10)
+    )
+    profiles.add_batch(first, 0, dest)
+    profiles.add_batch(second, 1, dest)
+    profiles.add_batch(second, 1, dest)
+    assert [r["gmv"] for r in profiles.read_customer_profiles(spark, dest).collect()] == [4000]
