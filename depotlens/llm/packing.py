@@ -1,12 +1,12 @@
 """Packing of tokenised documents into training sequences by harmonic classes.
 
-Class k of a harmonic packing holds pieces of which exactly k fill a sequence.
-Documents may be cut, so pieces are cut to the classes' exact sizes: full
-sequences first, then a half, a quarter and so on down to one token.  Every
-worker fills its own sequences of each class with the class's fixed number of
-pieces, without a shuffle and without knowing other workers' documents.  The
-pieces left over in a class make shorter sequences of power-of-two length, so
-no token of padding is needed anywhere.
+Class k holds the documents of which k fit into a sequence but k + 1 may not,
+and a sequence of that class takes exactly k of them, whole.  Every worker
+fills its own sequences, without a shuffle and without knowing other workers'
+documents.  The gaps that whole documents leave are filled by documents that
+have to be cut anyway because they are longer than a sequence, and once many
+gaps wait, by the next documents, whole where one fits.  What a worker has
+left at its end is laid end to end, so it needs no padding.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
+from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +27,15 @@ from depotlens.llm.tables import read_documents
 
 END_ID = 1
 WORDS_KEPT = 600_000
+# So many sequences of a worker may wait for a long document to fill their gaps.
+OPEN_SEQUENCES = 64
 TAIL = b".,;:!?$%&*#"
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint,"
     " sequence_id bigint, offset bigint"
 )
 COLUMNS = [c.split()[0] for c in PIECE_SCHEMA.split(",")]
+_gap = itemgetter(0)
 
 
 class WordTokens:
@@ -98,16 +103,16 @@ def _parts(word: bytes) -> tuple[bytes, ...]:
     return (word,)
 
 
-def cut(tokens: int, capacity: int) -> list[int]:
-    """Piece lengths of a document: full sequences, then one halving of the capacity each at most."""
-    pieces = [capacity] * (tokens // capacity)
+def sequence_lengths(tokens: int, capacity: int) -> list[int]:
+    """Lengths that hold ``tokens`` without padding: full sequences, then one halving of the capacity each at most."""
+    lengths = [capacity] * (tokens // capacity)
     size, rest = capacity // 2, tokens % capacity
     while rest:
         if size <= rest:
-            pieces.append(size)
+            lengths.append(size)
             rest -= size
         size //= 2
-    return pieces
+    return lengths
 
 
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
@@ -115,10 +120,11 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFram
 
     A document's IDs are those of its text plus the end marker ``END_ID``; a
     null text counts as empty, so every row has at least one token.  Each ID
-    lies in exactly one piece.  A sequence holds ``capacity`` IDs (a power of
-    two) or a smaller power of two, without gaps.  Repeated rows are packed
-    each on their own; an empty table gives no pieces; other columns are
-    ignored.
+    lies in exactly one piece.  A sequence holds up to ``capacity`` IDs (a power
+    of two) and lacks less than half a percent of them, or it holds a smaller
+    power of two.  A text of any length is cut without being copied whole.
+    Repeated rows are packed each on their own; an empty table gives no pieces;
+    other columns are ignored.
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's IDs
     before it), ``length``, ``ids_crc32`` (of the IDs as little-endian 32-bit
@@ -138,44 +144,90 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFram
 
 
 def _pack_worker(batches, tokens: WordTokens, capacity: int) -> Iterator[pa.RecordBatch]:
-    waiting: dict[int, list[tuple]] = defaultdict(list)
-    worker, made = 0, 0
-    end = END_ID.to_bytes(4, "little")
-
-    def sequence(pieces: list[tuple], size: int) -> list[tuple]:
-        nonlocal made
-        made += 1
-        number = (worker << 40) + made - 1
-        return [(*piece, number, k * size) for k, piece in enumerate(pieces)]
-
+    packer, end = None, END_ID.to_bytes(4, "little")
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             ids, texts, workers = (c.to_pylist() for c in batch.slice(at, 500).columns)
-            worker, out = workers[0], []
+            packer = packer or Packer(capacity, workers[0] << 40)
             for doc_id, coded in zip(ids, tokens.encode(texts)):
-                coded += end
-                total, start = len(coded) // 4, 0
-                for size in cut(total, capacity):
-                    crc = zlib.crc32(memoryview(coded)[4 * start : 4 * (start + size)])
-                    group = waiting[size]
-                    group.append((doc_id, start, size, crc, total))
-                    start += size
-                    if len(group) * size == capacity:
-                        out += sequence(group, size)
-                        waiting[size] = []
-            if out:
-                yield _pieces(out)
-    out = []
-    for size, group in waiting.items():
-        for count in cut(len(group), capacity // size):
-            out += sequence(group[:count], size)
-            group = group[count:]
-    if out:
-        yield _pieces(out)
-
-
-def _pieces(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], COLUMNS)
+                packer.add(doc_id, coded + end)
+            yield packer.taken()
+    if packer:
+        packer.finish()
+        yield packer.taken()
+
+
+class Packer:
+    """The sequences of one worker, numbered from ``first``.
+
+    A piece is a document's ID, the number of its tokens before the piece, the
+    piece's tokens as bytes, and the document's number of tokens.
+    """
+
+    def __init__(self, capacity: int, first: int = 0):
+        self.capacity, self.next = capacity, first
+        self.spare = max(1, capacity // 256)
+        self.classes: dict[int, list[tuple]] = defaultdict(list)
+        # Sequences with a gap, the smallest gap first.
+        self.open: list[tuple[int, list[tuple]]] = []
+        self.rows: list[tuple] = []
+
+    def add(self, doc_id: int | None, coded: bytes) -> None:
+        start, total = 0, len(coded) // 4
+        while total - start > self.capacity or len(self.open) > OPEN_SEQUENCES:
+            left = total - start
+            at = bisect_left(self.open, left, key=_gap)
+            if at < len(self.open):
+                gap, pieces = self.open.pop(at)
+                self._close(gap - left, [*pieces, (doc_id, start, coded[4 * start :], total)])
+                return
+            gap, pieces = self.open.pop() if self.open else (self.capacity, [])
+            # The end marker never stands alone.
+            size = gap - 1 if left - gap == 1 else gap
+            self._close(gap - size, [*pieces, (doc_id, start, coded[4 * start : 4 * (start + size)], total)])
+            start += size
+        count = self.capacity // (total - start)
+        group = self.classes[count]
+        group.append((doc_id, start, coded[4 * start :], total))
+        if len(group) == count:
+            del self.classes[count]
+            self._close(self.capacity - sum(len(p[2]) for p in group) // 4, group)
+
+    def finish(self) -> None:
+        """Lay the pieces of all unfinished sequences end to end."""
+        groups = [*(pieces for _, pieces in self.open), *self.classes.values()]
+        pieces = [p for group in groups for p in group][::-1]
+        self.open, self.classes = [], defaultdict(list)
+        for length in sequence_lengths(sum(len(p[2]) for p in pieces) // 4, self.capacity):
+            sequence = []
+            while length:
+                doc_id, start, coded, total = pieces.pop()
+                size = min(length, len(coded) // 4)
+                sequence.append((doc_id, start, coded[: 4 * size], total))
+                if 4 * size < len(coded):
+                    pieces.append((doc_id, start + size, coded[4 * size :], total))
+                length -= size
+            self._write(sequence)
+
+    def taken(self) -> pa.RecordBatch:
+        """The finished pieces since the last call."""
+        rows, self.rows = self.rows, []
+        columns = zip(*rows) if rows else [[]] * len(COLUMNS)
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], COLUMNS)
+
+    def _close(self, gap: int, pieces: list[tuple]) -> None:
+        if gap > self.spare:
+            insort(self.open, (gap, pieces), key=_gap)
+        else:
+            self._write(pieces)
+
+    def _write(self, pieces: list[tuple]) -> None:
+        offset = 0
+        for doc_id, start, coded, total in pieces:
+            size = len(coded) // 4
+            self.rows.append((doc_id, start, size, zlib.crc32(coded), total, self.next, offset))
+            offset += size
+        self.next += 1
 
 
 def packed_sequences(

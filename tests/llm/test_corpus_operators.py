@@ -8,7 +8,7 @@ import random
 import re
 import zlib
 from array import array
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -151,17 +151,21 @@ def test_packing_is_an_exact_round_trip(docs, texts, none):
     path = packing.default_tokenizer()
     coder = Tokenizer.from_file(path)
     pieces = packing.pack(docs, path, 256).collect()
-    by_doc, by_sequence = defaultdict(set), defaultdict(list)
+    by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
-        by_doc[p.doc_id].add((p.start, p.length, p.ids_crc32))
+        by_doc[p.doc_id].append((p.start, p.length, p.ids_crc32))
         by_sequence[p.sequence_id].append((p.offset, p.length))
+    # Rows that repeat a document may be cut differently; each covers every token once.
+    rows = Counter(r.doc_id for r in docs.select("doc_id").collect())
     for i, t in texts:
-        ids, at = [*coder.encode(t or "", add_special_tokens=False).ids, packing.END_ID], 0
-        for start, length, crc in sorted(by_doc[i]):
+        ids = [*coder.encode(t or "", add_special_tokens=False).ids, packing.END_ID]
+        covered = [0] * len(ids)
+        for start, length, crc in by_doc[i]:
             part = ids[start : start + length]
-            assert start == at and zlib.crc32(array("I", part).tobytes()) == crc
-            at += length
-        assert at == len(ids)
+            assert len(part) == length > 0 and zlib.crc32(array("I", part).tobytes()) == crc
+            for at in range(start, start + length):
+                covered[at] += 1
+        assert covered == [rows[i]] * len(ids)
     for parts in by_sequence.values():
         at = 0
         for offset, length in sorted(parts):
@@ -171,6 +175,22 @@ def test_packing_is_an_exact_round_trip(docs, texts, none):
     assert packing.pack(none, path).count() == 0
 
 
+def test_packing_keeps_short_documents_whole():
+    rng, packer = random.Random(7), packing.Packer(2048)
+    lengths = [min(int(rng.lognormvariate(5.6, 1.2)) + 1, 40_000) for _ in range(20_000)]
+    for i, length in enumerate(lengths):
+        packer.add(i, bytes(4 * length))
+    packer.finish()
+    pieces, used = Counter(), Counter()
+    for doc_id, _, length, _, _, sequence, _ in packer.rows:
+        pieces[doc_id] += 1
+        used[sequence] += length
+    assert sum(used.values()) == sum(lengths)
+    short = [i for i, length in enumerate(lengths) if length <= 2048]
+    assert sum(pieces[i] > 1 for i in short) < 0.03 * len(short)
+    assert all(2040 <= n <= 2048 or n & (n - 1) == 0 for n in used.values())
+
+
 def test_leaks_are_found_with_other_numbers_and_names(spark, none):
     # Made-up benchmark questions.
     asked = "A farmer named Alice has 12 apples and gives 5 apples to her friend before the market opens at 9 hours sharp."
