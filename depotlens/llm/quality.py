@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from depotlens.llm.tables import bounded_sample, fold, read_documents, read_labels
+from depotlens.llm.tables import bounded_sample, fold, read_documents, read_labels, stored
 from depotlens.llm.words import Block, blocks
 
 SAMPLE_DOCS = 8000
 RANGES = 12
 STEPS = 600
+WHOLE_STEPS = 12
 RATE = 0.1
 PENALTY = 1e-3
 
@@ -96,60 +97,88 @@ class QualityModel:
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """The measures of every row's text, as the column ``found``."""
+    """``doc_id`` and, as the column ``found``, the measures of every row's text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(list(measures(block)))], ["found"])
+            for block in blocks(batch.column(1)):
+                found = pa.array(list(measures(block)), pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, len(found)), found], ["doc_id", "found"])
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(run, "found array<double>")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return rows.mapInArrow(run, "doc_id bigint, found array<double>")
 
 
-def _fetched(sample: DataFrame) -> np.ndarray:
-    """The measures of all rows of a bounded sample."""
-    found = _measured(sample).toArrow()["found"].combine_chunks()
-    return found.flatten().to_numpy().reshape(-1, MEASURES)
+def _matrix(found: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if isinstance(found, pa.ChunkedArray):
+        found = found.combine_chunks()
+    return found.flatten().to_numpy(zero_copy_only=False).reshape(-1, MEASURES)
 
 
-def range_bounds(docs: DataFrame) -> np.ndarray:
-    """The bounds of each measure's ranges over all texts of ``docs``, which must have rows.
+def range_bounds(measured: DataFrame) -> np.ndarray:
+    """The bounds of each measure's ranges over all rows of ``measured``, which must have some.
 
     The far ends of a measure, where junk lies, get ranges of their own.
     """
     shares = sorted([k / RANGES for k in range(1, RANGES)] + [0.01, 0.03, 0.97, 0.99])
     cuts = [F.percentile_approx(F.col("found")[k], shares, 10000) for k in range(MEASURES)]
-    return np.array(_measured(docs).agg(*[c.alias(f"m{k}") for k, c in enumerate(cuts)]).first())
+    return np.array(measured.agg(*[c.alias(f"m{k}") for k, c in enumerate(cuts)]).first())
 
 
-def learn(good: np.ndarray, web: np.ndarray, prior: float, bounds: np.ndarray) -> QualityModel:
-    """Minimise the non-negative unbiased risk over samples of good and unlabelled texts.
+def ranges_of(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The range of every measure of every text, numbered through all measures."""
+    size = bounds.shape[1] + 1
+    return np.stack([np.searchsorted(b, v) + k * size for k, (b, v) in enumerate(zip(bounds, found.T))], 1)
+
 
-    ``prior`` is the share of good texts in the unlabelled ones, and ``bounds``
-    has the bounds of each measure's ranges.
+def risk_sums(ranges: np.ndarray, weights: np.ndarray, constant: float) -> np.ndarray:
+    """What the risk of texts and its slope are made of, as sums over the texts.
+
+    These are the number of texts, their scores, the slopes of the scores, and
+    those slopes again for every range of every measure.
     """
-    size = bounds.shape[1] + 1
+    p = 1 / (1 + np.exp(-(weights[ranges].sum(1) + constant)))
+    slope = p * (1 - p)
+    slopes = np.bincount(ranges.ravel(), np.repeat(slope, MEASURES), len(weights))
+    return np.concatenate([[len(p), p.sum(), slope.sum()], slopes])
 
-    def cells(found: np.ndarray) -> np.ndarray:
-        return np.stack([np.searchsorted(b, v) + k * size for k, (b, v) in enumerate(zip(bounds, found.T))], 1)
 
-    x_good, x_web = cells(good), cells(web)
+def risk_sums_of_all(measured: DataFrame, bounds: np.ndarray, weights: np.ndarray, constant: float) -> np.ndarray:
+    """``risk_sums`` over a whole table: each task adds up its own rows, and Spark adds up the tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(weights) + 3)
+        for batch in batches:
+            total += risk_sums(ranges_of(_matrix(batch.column(0)), bounds), weights, constant)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"])
+
+    sums = measured.select("found").mapInArrow(run, "place bigint, value double").groupBy("place").agg(F.sum("value"))
+    return np.array([value for _, value in sorted(map(tuple, sums.collect()))])
+
+
+def learn(good: np.ndarray, sample: np.ndarray, measured: DataFrame, prior: float) -> QualityModel:
+    """Minimise the non-negative unbiased risk over good texts and all unlabelled ones.
+
+    ``prior`` is the share of good texts in the unlabelled ones, ``measured``.
+    The first ``STEPS`` steps only look for a good place to start and take
+    ``sample`` for them; the last ``WHOLE_STEPS`` use every row.
+    """
+    bounds = range_bounds(measured)
+    size = bounds.shape[1] + 1
+    good, sample = ranges_of(good, bounds), ranges_of(sample, bounds)
     weights, constant = np.zeros(MEASURES * size), 0.0
     mean, square = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
-    for step in range(1, STEPS + 1):
-        p_good = 1 / (1 + np.exp(-(weights[x_good].sum(1) + constant)))
-        p_web = 1 / (1 + np.exp(-(weights[x_web].sum(1) + constant)))
-        slope_good = p_good * (1 - p_good) / len(good)
-        slope_web = p_web * (1 - p_web) / len(web)
-        # With the sigmoid loss a text costs 1 - p as a good one and p as a bad one.
-        as_bad = p_web.mean() - prior * p_good.mean()
-        if as_bad >= 0:
-            on_good, on_web = -2 * prior * slope_good, slope_web
+    for step in range(1, STEPS + WHOLE_STEPS + 1):
+        of_good = risk_sums(good, weights, constant)
+        if step <= STEPS:
+            of_web = risk_sums(sample, weights, constant)
         else:
-            on_good, on_web = prior * slope_good, -slope_web
-        slope = np.bincount(x_good.ravel(), np.repeat(on_good, MEASURES), len(weights))
-        slope += np.bincount(x_web.ravel(), np.repeat(on_web, MEASURES), len(weights))
-        slope = np.append(slope + PENALTY * weights / len(weights), on_good.sum() + on_web.sum())
+            of_web = risk_sums_of_all(measured, bounds, weights, constant)
+        of_good, of_web = of_good / of_good[0], of_web / of_web[0]
+        # With the sigmoid loss a text costs 1 - p as a good one and p as a bad one.
+        as_bad = of_web[1] - prior * of_good[1]
+        slope = of_web - 2 * prior * of_good if as_bad >= 0 else prior * of_good - of_web
+        slope = np.append(slope[3:] + PENALTY * weights / len(weights), slope[2])
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         move = RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         weights, constant = weights - move[:-1], constant - move[-1]
@@ -159,24 +188,25 @@ def learn(good: np.ndarray, web: np.ndarray, prior: float, bounds: np.ndarray) -
 def fit(
     docs: DataFrame, labels: DataFrame, prior: float | None = None, sample_docs: int = SAMPLE_DOCS
 ) -> QualityModel:
-    """Learn from about ``sample_docs`` texts marked good and twice as many unlabelled ones.
+    """Learn from about ``sample_docs`` texts marked good and from all texts as unlabelled ones.
 
     ``labels`` has the columns ``doc_id`` and ``quality``; its good rows (1)
-    are trusted.  Both samples are chosen by a hash of the ID; the ranges that
-    measures are cut into come from all texts of ``docs``.  The class
-    prior is estimated as the share of good rows in ``labels`` unless given.
-    Without good rows or texts every text counts as good.
+    are trusted, and a hash of the ID chooses among them.  The class prior is
+    estimated as the share of good rows in ``labels`` unless given.  Without
+    good rows or texts every text counts as good.  Texts are read and measured
+    once, whatever their length; all later steps read ten numbers a text.
     """
     marked = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     if prior is None:
         prior = marked.agg(F.avg("quality")).first()[0]
+    measured = stored(_measured(docs), "measures")
     good = bounded_sample(marked.where("quality = 1"), "quality", sample_docs, F.col("doc_id"))
-    web = bounded_sample(docs.select("text", "doc_id", F.lit(0).alias("all")), "all", 2 * sample_docs, F.col("doc_id"))
-    found_good = _fetched(docs.join(F.broadcast(good.select("doc_id")), "doc_id"))
-    found_web = _fetched(web)
-    if not len(found_good) or not len(found_web):
+    good = _matrix(measured.join(F.broadcast(good.select("doc_id")), "doc_id").select("found").toArrow()["found"])
+    start = bounded_sample(measured.withColumn("all", F.lit(0)), "all", 2 * sample_docs, F.col("doc_id"))
+    start = _matrix(start.select("found").toArrow()["found"])
+    if not len(good) or not len(start):
         return QualityModel(np.zeros((MEASURES, 1)), np.zeros((MEASURES, 2)), 1.0)
-    return learn(found_good, found_web, prior, range_bounds(docs))
+    return learn(good, start, measured, prior)
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
