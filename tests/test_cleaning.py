@@ -19,9 +19,10 @@ from depotlens.functions.expressions import (
     parse_clock,
     parse_sheet_date,
 )
-from depotlens.operators.cleaning import add_timing, apply_aliases, clean_orders
+from depotlens.operators.cleaning import TEXT_COLUMNS, add_timing, apply_aliases, clean_orders, normalize_text
 from depotlens.operators.labels import money_label, percent_label
 from depotlens.operators.operations import time_slot
+from depotlens.plans import inputs
 from depotlens.sources.schemas import ORDER_ENTRIES_SCHEMA, ORDER_TEXT_COLUMNS
 
 
@@ -172,3 +173,8 @@ def test_margin_beyond_the_decimal_type_is_null(spark):
     aliases = spark.createDataFrame([], "spelling string, rider string")
     got = {r.sheet_row: (r.revenue, r.profit) for r in clean_orders(raw, aliases).collect()}
     assert got == {2: (None, None), 3: (Decimal(2), Decimal(2))}
+
+
+def test_each_text_is_cased_once(spark, small_tables):
+    plan = normalize_text(inputs.raw_orders(spark, small_tables))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == len(TEXT_COLUMNS)
