@@ -153,3 +153,14 @@ def test_repeated_profile_batch_changes_nothing(spark):
     profiles.add_batch(second, 1, dest)
     profiles.add_batch(second, 1, dest)
     assert [r["gmv"] for r in profiles.read_customer_profiles(spark, dest).collect()] == [4000]
+
+
+def test_profiles_keep_a_bit_for_each_row_counted(spark):
+    dest = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/profiles"
+    aliases = spark.createDataFrame([], "spelling string, rider string")
+    # Made-up rows: the second batch repeats rows 60 to 69 of the first and one of its own.
+    waves = [_rows(0, ["2025-03-01"] * 70), _rows(60, ["2025-03-01"] * 80) + _rows(139, ["2025-03-01"])]
+    for i, wave in enumerate(waves):
+        profiles.add_batch(clean_orders(spark.createDataFrame(wave, ORDER_ENTRIES_SCHEMA), aliases), i, dest)
+    assert [r["gmv"] for r in profiles.read_customer_profiles(spark, dest).collect()] == [140_000]
+    assert spark.read.parquet(f"{dest}/rows-1").count() == 3
