@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
-from depotlens.operators import breakdowns, customers, sales
+from depotlens.operators import breakdowns, cube, customers, sales
 from depotlens.plans import dashboard, inputs, jobs
 
 from conftest import data_dir
@@ -47,3 +48,13 @@ def test_customer_window_is_partitioned(spark):
     folder = os.path.join(data_dir(), "sf0.001")
     plan = _plan(customers.customer_status_by_month(inputs.orders(spark, folder)))
     assert "Window [lead(" in plan and "[customer" in plan
+
+
+def test_cube_deals_customers_to_more_tasks_as_they_grow(spark, monkeypatch):
+    rows = [(2025, 1, "Petrol", "Ikeja", f"Customer {i}", 1, 1, 1, 1, 1) for i in range(1000)]
+    columns = ["year", "month", "order_type", "area", "customer", "orders", *cube.MEASURES]
+    sales = spark.createDataFrame(rows, columns)
+    monkeypatch.setattr(cube, "TASK_ROWS", 100)
+    dealt = re.findall(r"Exchange hashpartitioning\((.*?), (\d+)\)", _plan(cube.sales_cube(sales)))
+    by_customer = [(re.sub(r"#\d+", "", keys), n) for keys, n in dealt if "customer" in keys]
+    assert by_customer == [("customer", "10")]
