@@ -6,7 +6,7 @@ import os
 import re
 import tempfile
 
-from depotlens.operators import breakdowns, cube, customers, sales
+from depotlens.operators import breakdowns, cube, customers, names, sales
 from depotlens.plans import dashboard, inputs, jobs
 
 from conftest import data_dir
@@ -58,3 +58,9 @@ def test_cube_deals_customers_to_more_tasks_as_they_grow(spark, monkeypatch):
     dealt = re.findall(r"Exchange hashpartitioning\((.*?), (\d+)\)", _plan(cube.sales_cube(sales)))
     by_customer = [(re.sub(r"#\d+", "", keys), n) for keys, n in dealt if "customer" in keys]
     assert by_customer == [("customer", "10")]
+
+
+def test_similar_names_meet_by_one_number(spark):
+    counts = spark.createDataFrame([("area", "Ikeja", 2), ("area", "Ikejaa", 1)], "field string, name string, rows bigint")
+    plan = _plan(names.similar_names(counts))
+    assert re.search(r"Join \[key#\d+L\], \[key#\d+L\]", plan)
