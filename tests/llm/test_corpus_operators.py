@@ -10,6 +10,7 @@ import zlib
 from array import array
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from depotlens.llm import (
@@ -175,6 +176,23 @@ def test_packing_is_an_exact_round_trip(docs, texts, none):
     assert packing.pack(none, path).count() == 0
 
 
+def test_words_are_tokenised_once_while_they_recur(monkeypatch):
+    monkeypatch.setattr(packing, "WORDS_KEPT", 40)
+    tokens, learnt = packing.WordTokens(packing.default_tokenizer()), Counter()
+    learn = tokens._learn
+    monkeypatch.setattr(tokens, "_learn", lambda words: (learnt.update(words), learn(words)))
+    texts = [
+        f"Often, often again! {' '.join(f'w{i}{c} Été{c}' for c in 'abcdef')} <|ENDOFTEXT|> A\x0b\n b<|endoftext|> "
+        for i in range(30)
+    ]
+    for text in [*texts, "", " \t"]:
+        ids = tokens.tokenizer.encode(text, add_special_tokens=False).ids
+        assert tokens.encode(pa.array([text, "", text])) == [array("I", ids).tobytes(), b"", array("I", ids).tobytes()]
+    # More words have come than are kept, and those in every text were never forgotten.
+    assert len(learnt) > 180 and learnt[b"often"] == learnt[b"again"] == 1
+    assert len(tokens.known) + len(tokens.older) < 80
+
+
 def test_packing_keeps_short_documents_whole():
     rng, packer = random.Random(7), packing.Packer(2048)
     lengths = [min(int(rng.lognormvariate(5.6, 1.2)) + 1, 40_000) for _ in range(20_000)]
